@@ -1,0 +1,18 @@
+"""Broadcast a join side only when its size is checked to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """`broadcast(df)` when it holds at most `max_rows` rows, else `df` for a shuffled join.
+
+    The count runs on the (small, lookup-sized) side only; beyond the bound the planner
+    and adaptive execution pick a sort-merge or shuffled hash join instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
