@@ -64,3 +64,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
     if fmt == "csv":
         return r.options(**CSV_READ_OPTIONS).csv(path)
     return r.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the session."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder (atomic on HDFS and local file systems)."""
+    jvm = spark.sparkContext._jvm
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
