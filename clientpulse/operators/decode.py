@@ -62,7 +62,12 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     keeps every input column. This is the single JSON parse shared by all consumers.
     """
     value = F.col(value_col)
-    parsed = records.withColumn(_M, F.from_json(value, MESSAGE_FIELDS, _JSON_OPTIONS))
+    # The parse is emitted by a one-row generator: filters on what is derived from it
+    # (such as `reason IS NULL`) then stay above it, and each value is parsed once
+    # instead of once per reference.
+    parsed = records.select(
+        *records.columns, F.inline(F.array(F.struct(F.from_json(value, MESSAGE_FIELDS, _JSON_OPTIONS).alias(_M))))
+    )
     reason = _reason(value)
     ok = reason.isNull()
 

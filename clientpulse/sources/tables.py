@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records: value, topic, kafka_partition, kafka_offset, kafka_ts."""
-    return read_table(spark, data_dir, TOPIC)
+    return spread_small_input(read_table(spark, data_dir, TOPIC))
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,16 @@ def device_lang_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lang_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANG_NAMES)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    A topic dump kept as one small file (one Parquet row group) is read by a single
+    task, and decoding is CPU-bound; one round-robin shuffle lets every core decode.
+    Inputs with at least one split per core, as any large table has, are returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -27,6 +27,7 @@ from clientpulse.operators.decode import parse_records, posts_from_parsed, rejec
 from clientpulse.sources.archive import archive_rows
 from clientpulse.sources.count_logs import stored_device_rows, stored_lang_rows
 from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
+from clientpulse.sources.tables import spread_small_input
 
 BATCH_COLUMN = "batch"
 
@@ -79,7 +80,7 @@ def write_ingest_batch(
     after_write: Callable[[int], None] | None = None,
 ) -> None:
     """Decode one micro-batch of topic records and write every enabled table."""
-    parsed = parse_records(batch).persist()
+    parsed = parse_records(spread_small_input(batch)).persist()
     try:
         posts = posts_from_parsed(parsed, keep=("kafka_ts",))
         if tables.archive:
