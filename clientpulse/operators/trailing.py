@@ -35,17 +35,39 @@ def trailing_rows(typed: DataFrame, stop, interval: int = DEFAULT_INTERVAL) -> D
     return typed.where(hour_range_predicate(lo, hi)).where(stamp_between(lo, hi))
 
 
+def _seconds(v) -> int | None:
+    return None if v is None else int(v)
+
+
 def latest_stamp(typed: DataFrame) -> int | None:
-    """Epoch seconds of the newest readable stamp, the default `now` of a count log."""
-    row = typed.agg(F.unix_seconds(F.max("calc_time")).alias("s")).first()
-    return None if row is None or row["s"] is None else int(row["s"])
+    """Epoch seconds of the newest readable stamp, the default `now` of a count log.
+
+    The newest `day` partition value is found first (partition values only), and stamps
+    are parsed in that day alone; the whole log is parsed only if that day has none.
+    """
+    day = typed.agg(F.max("day")).first()[0]
+    if day is None:
+        return None
+    s = typed.where(F.col("day") == F.lit(day)).agg(F.unix_seconds(F.max("calc_time"))).first()[0]
+    if s is None:
+        s = typed.agg(F.unix_seconds(F.max("calc_time"))).first()[0]
+    return _seconds(s)
 
 
 def stamp_bounds(typed: DataFrame) -> tuple[int | None, int | None]:
-    """Epoch seconds of the oldest and newest readable stamps."""
-    row = typed.agg(
-        F.unix_seconds(F.min("calc_time")).alias("lo"), F.unix_seconds(F.max("calc_time")).alias("hi")
+    """Epoch seconds of the oldest and newest readable stamps, parsed only in the oldest
+    and newest `day` partitions (the whole log only if those hold none)."""
+    days = typed.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if days is None or days["hi"] is None:
+        return None, None
+    edge = typed.where(F.col("day").isin(days["lo"], days["hi"])).agg(
+        F.unix_seconds(F.min(F.when(F.col("day") == F.lit(days["lo"]), F.col("calc_time")))).alias("lo"),
+        F.unix_seconds(F.max(F.when(F.col("day") == F.lit(days["hi"]), F.col("calc_time")))).alias("hi"),
     ).first()
-    if row is None or row["hi"] is None:
+    lo, hi = edge["lo"], edge["hi"]
+    if lo is None or hi is None:
+        whole = typed.agg(F.unix_seconds(F.min("calc_time")).alias("lo"), F.unix_seconds(F.max("calc_time")).alias("hi")).first()
+        lo, hi = whole["lo"], whole["hi"]
+    if hi is None:
         return None, None
-    return int(row["lo"]), int(row["hi"])
+    return _seconds(lo), _seconds(hi)
