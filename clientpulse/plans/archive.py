@@ -96,3 +96,11 @@ SELECT platform, lang, posts, CAST(posts AS DOUBLE) / sum(posts) OVER (PARTITION
 DEDUPE_ARCHIVE_BY_ID_COUNTS_SQL = """SELECT id, count(*) AS copies,
   count(DISTINCT (created_ms, text, source, lang, day, hour)) = 1 AS consistent
 FROM post_archive GROUP BY id"""
+
+SCAN_NEWEST_ARCHIVE_HOUR_SQL = """SELECT id, created_ms, text, source, lang, day, hour FROM post_archive
+WHERE day || hour = (SELECT max(day || hour) FROM post_archive)"""
+
+ARCHIVE_COUNTS_30S_SQL = """WITH c AS (
+  SELECT make_timestamp((created_ms // 30000 + 1) * 30000000) AS calc_time, source AS device, count(*) AS n
+  FROM post_archive GROUP BY 1, 2)
+SELECT calc_time, device, n, strftime(calc_time, '%Y%m%d') AS day, strftime(calc_time, '%H') AS hour FROM c"""

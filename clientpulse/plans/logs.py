@@ -115,3 +115,22 @@ SELECT coalesce(d.calc_time, l.calc_time) AS calc_time, coalesce(d.device, l.dev
        CAST(coalesce(d.c, 0) AS BIGINT) AS device_n, CAST(coalesce(l.c, 0) AS BIGINT) AS lang_n,
        CAST(coalesce(d.c, 0) - coalesce(l.c, 0) AS BIGINT) AS diff
 FROM d FULL JOIN l ON d.calc_time = l.calc_time AND d.device = l.device"""
+
+TYPED_DEVICE_COUNTS_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE} SELECT device, n, calc_time, day, hour FROM typed_dc"""
+
+TYPED_DEVICE_LANG_COUNTS_SQL = f"""WITH {TYPED_DEVICE_LANG_COUNTS_CTE} SELECT device, lang, n, calc_time, day, hour FROM typed_dlc"""
+
+CONVERT_COUNTS_TO_TYPED_TABLE_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE}, {TYPED_DEVICE_LANG_COUNTS_CTE}
+SELECT 'device' AS table_name, device, CAST(NULL AS VARCHAR) AS lang, n, calc_time, day, hour FROM typed_dc
+UNION ALL
+SELECT 'device_lang' AS table_name, device, lang, n, calc_time, day, hour FROM typed_dlc"""
+
+_COUNT_TEXT = r"TRY_CAST(NULLIF(regexp_extract(value, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1), '') AS BIGINT)"
+
+BAD_COUNT_ROWS_SQL = f"""SELECT 'device_counts' AS table_name, key, value, calculate_time, day, hour FROM device_counts
+WHERE {_COUNT_TEXT} IS NULL
+UNION ALL
+SELECT 'device_lang_counts' AS table_name, key, value, calculate_time, day, hour FROM device_lang_counts
+WHERE {_COUNT_TEXT} IS NULL"""
+
+STORED_DEVICE_COUNTS_SQL = "SELECT key, value, calculate_time, day, hour FROM device_counts"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clientpulse.functions.times import day_of, epoch_seconds, hour_of, seconds_literal, utc_datetime
 from clientpulse.operators.counting import device_counts_30s
+from clientpulse.plans.reference_sql import PARSED_TOPIC_CTE, POSTS_CTE, TYPED_DEVICE_COUNTS_CTE
 from clientpulse.sources.files import (
     path_exists,
     read_partitioned,
@@ -159,3 +160,13 @@ def insert_new_posts(spark: SparkSession, table_path: str, posts: DataFrame) ->
     if n:
         write_partitioned(new, table_path, mode="append")
     return n
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the device log summed per stamp and client, plus the topic's counts.
+
+UPSERT_DEVICE_COUNTS_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE}, {PARSED_TOPIC_CTE}, {POSTS_CTE},
+base AS (SELECT calc_time, device, coalesce(sum(n), 0) AS n FROM typed_dc WHERE calc_time IS NOT NULL GROUP BY 1, 2),
+new AS (SELECT make_timestamp((created_ms // 30000 + 1) * 30000000) AS calc_time, device, count(*) AS n FROM posts GROUP BY 1, 2),
+m AS (SELECT calc_time, device, CAST(sum(n) AS BIGINT) AS n FROM (SELECT * FROM base UNION ALL SELECT * FROM new) GROUP BY 1, 2)
+SELECT calc_time, device, n, strftime(calc_time, '%Y%m%d') AS day, strftime(calc_time, '%H') AS hour FROM m"""

@@ -157,3 +157,6 @@ SELECT platform, CAST(row_number() OVER (PARTITION BY platform ORDER BY n DESC N
 FROM per QUALIFY rank <= 10"""
 
 LEADING_LANGUAGE_PER_PLATFORM_SQL = f"""SELECT platform, lang, n FROM ({TOP_LANGUAGES_PER_PLATFORM_SQL}) WHERE rank = 1"""
+
+TRAILING_WINDOW_COUNTS_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE}, {DC_STOP_CTE}, {_TRAIL_DC}
+SELECT device, n, calc_time, day, hour FROM trail"""
