@@ -141,3 +141,8 @@ def reconcile_lang_and_device_counts(spark: SparkSession, data_dir: str) -> Data
     return logs.reconcile_lang_and_device_counts(typed_device_log(spark, data_dir), typed_lang_log(spark, data_dir))
 
 
+
+
+def device_growth_between_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = typed_device_log(spark, data_dir)
+    return trailing.device_growth_between_windows(typed, default_stop(typed))

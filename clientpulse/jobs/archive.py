@@ -32,3 +32,7 @@ def language_share_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_posts_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.publish_posts_as_json(_archive(spark, data_dir))
+
+
+def platform_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.platform_share_by_hour(_archive(spark, data_dir))

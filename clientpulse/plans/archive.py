@@ -104,3 +104,28 @@ ARCHIVE_COUNTS_30S_SQL = """WITH c AS (
   SELECT make_timestamp((created_ms // 30000 + 1) * 30000000) AS calc_time, source AS device, count(*) AS n
   FROM post_archive GROUP BY 1, 2)
 SELECT calc_time, device, n, strftime(calc_time, '%Y%m%d') AS day, strftime(calc_time, '%H') AS hour FROM c"""
+
+
+def platform_share_by_hour(archive: DataFrame) -> DataFrame:
+    """Per creation (day, hour): iOS and Android posts and the iOS share of the two.
+
+    One hash aggregate with conditional counts; hours without iOS or Android posts are left out.
+    """
+    platform = platform_of("source")
+    per = archive.groupBy("day", "hour").agg(
+        F.count_if(platform == "iOS").alias("ios_posts"),
+        F.count_if(platform == "Android").alias("android_posts"),
+    )
+    both = F.col("ios_posts") + F.col("android_posts")
+    return per.where(both > 0).select(
+        "day", "hour", "ios_posts", "android_posts", F.try_divide(F.col("ios_posts"), both).alias("ios_share")
+    )
+
+
+PLATFORM_SHARE_BY_HOUR_SQL = """WITH p AS (
+  SELECT day, hour,
+    count(*) FILTER (WHERE source IN ('Twitter for iPhone', 'Twitter for iPad')) AS ios_posts,
+    count(*) FILTER (WHERE source = 'Twitter for Android') AS android_posts
+  FROM post_archive GROUP BY day, hour)
+SELECT day, hour, ios_posts, android_posts, CAST(ios_posts AS DOUBLE) / (ios_posts + android_posts) AS ios_share
+FROM p WHERE ios_posts + android_posts > 0"""

@@ -39,20 +39,19 @@ def typed_count_table(typed_devices: DataFrame, typed_langs: DataFrame) -> DataF
 # --- compaction ----------------------------------------------------------------------------
 
 
-def compact_partitions(
-    spark: SparkSession, path: str, schema: str, fmt: str = "csv", files_per_partition: int = 1
-) -> str:
-    """Rewrite a day/hour partitioned table into `files_per_partition` files per partition.
-
-    The new copy is written beside the table and checked (same row count) before the
-    folders are swapped, so readers see either the old or the complete new table. The
-    old files are kept in the returned folder; removing them is left to the caller.
+def compact_partitions(spark: SparkSession, path: str, schema: str, fmt: str = "csv") -> str:
+    """Rewrite a day/hour partitioned table so each partition has few, well-sized files.
+
+    Rows are rebalanced by their partition values: adaptive execution gives each small
+    partition one writer (one file) and splits a large one into files of the advisory
+    size, so a hot hour never lands in a single task. The new copy is written beside
+    the table and checked (same row count) before the folders are swapped, so readers
+    see either the old or the complete new table. The old files are kept in the
+    returned folder; removing them is left to the caller.
     """
     table = read_partitioned(spark, path, schema, fmt)
     staging = f"{path.rstrip('/')}.compacting-{uuid.uuid4().hex}"
-    salt = (F.abs(F.xxhash64(*table.columns)) % files_per_partition) if files_per_partition > 1 else F.lit(0)
-    compacted = table.repartition("day", "hour", salt)
-    write_partitioned(compacted, staging, fmt, mode="errorifexists", rebalance=False)
+    write_partitioned(table, staging, fmt, mode="errorifexists", rebalance=True)
     if read_partitioned(spark, staging, schema, fmt).count() != table.count():
         raise RuntimeError(f"compacted copy of {path} does not hold the same rows; table left unchanged")
     replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientpulse.functions.platforms import TRACKED_DEVICES, platform_of
+from clientpulse.functions.times import epoch_seconds, seconds_literal
 from clientpulse.operators.ranking import top_k, top_k_per_group
 from clientpulse.operators.trailing import DEFAULT_INTERVAL, trailing_rows
 from clientpulse.plans.reference_sql import (
@@ -160,3 +161,34 @@ LEADING_LANGUAGE_PER_PLATFORM_SQL = f"""SELECT platform, lang, n FROM ({TOP_LANG
 
 TRAILING_WINDOW_COUNTS_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE}, {DC_STOP_CTE}, {_TRAIL_DC}
 SELECT device, n, calc_time, day, hour FROM trail"""
+
+
+def device_growth_between_windows(typed: DataFrame, stop, interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """Per client: posts in [stop - interval, stop] against the same-length closed window
+    just before it, [stop - 2*interval - 1, stop - interval - 1]; change and ratio.
+
+    Both windows come from one filtered scan and one aggregate with conditional sums.
+    """
+    hi = epoch_seconds(stop)
+    cur_lo = hi - int(interval)
+    prev_lo = cur_lo - int(interval) - 1
+    rows = trailing_rows(typed, hi, hi - prev_lo)
+    now = F.col("calc_time") >= seconds_literal(cur_lo)
+    per = rows.groupBy("device").agg(
+        F.sum(F.when(now, F.col("n"))).alias("n_now"), F.sum(F.when(~now, F.col("n"))).alias("n_before")
+    )
+    now_n, before_n = F.coalesce("n_now", F.lit(0)), F.coalesce("n_before", F.lit(0))
+    return per.select(
+        "device", now_n.alias("n_now"), before_n.alias("n_before"), (now_n - before_n).alias("change"),
+        F.try_divide(now_n, before_n).alias("ratio"),
+    )
+
+
+DEVICE_GROWTH_BETWEEN_WINDOWS_SQL = f"""WITH {TYPED_DEVICE_COUNTS_CTE}, {DC_STOP_CTE},
+w AS (SELECT t.device, t.n, t.calc_time >= s.stop - INTERVAL 900 SECOND AS now FROM typed_dc t, dc_stop s
+      WHERE t.calc_time BETWEEN s.stop - INTERVAL 1801 SECOND AND s.stop),
+per AS (SELECT device, coalesce(sum(n) FILTER (WHERE now), 0) AS n_now, coalesce(sum(n) FILTER (WHERE NOT now), 0) AS n_before
+        FROM w GROUP BY device)
+SELECT device, CAST(n_now AS BIGINT) AS n_now, CAST(n_before AS BIGINT) AS n_before, CAST(n_now - n_before AS BIGINT) AS change,
+       CASE WHEN n_before <> 0 THEN CAST(n_now AS DOUBLE) / n_before END AS ratio
+FROM per"""

@@ -85,8 +85,14 @@ def _stream_folder(spark: SparkSession, path: str, fmt: str) -> tuple[str, str |
 def spool_topic(records: DataFrame, path: str, records_per_file: int) -> None:
     """Write topic records as files of at most `records_per_file` records, each file
     holding consecutive offsets of one partition, so a stream that takes one file per
-    trigger takes at most that many records per micro-batch."""
-    ordered = records.repartition("kafka_partition").sortWithinPartitions("kafka_partition", "kafka_offset")
+    trigger takes at most that many records per micro-batch.
+
+    Records are range-partitioned on (partition, offset), so a large topic partition is
+    split over several writers instead of landing in one task.
+    """
+    ordered = records.repartitionByRange("kafka_partition", "kafka_offset").sortWithinPartitions(
+        "kafka_partition", "kafka_offset"
+    )
     ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(records_per_file)).parquet(path)
 
 
