@@ -82,10 +82,12 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
         get("source", "string").alias("raw_source"),
         get("text", "string").alias("text"),
         get("lang", "string").alias("lang"),
-        # The top-level source whenever it is a string, valid record or not.
-        F.when(_type("source") == "STRING", F.variant_get(F.col(f"{_M}.source"), "$", "string")).alias(
-            "any_source"
-        ),
+        # The top-level source of any whole JSON object whose source is a string, valid or not
+        # (a cut-off message may be partly parsed; its fields are not used).
+        F.when(
+            F.col(f"{_M}.{_CORRUPT}").isNull() & (_type("source") == "STRING"),
+            F.variant_get(F.col(f"{_M}.source"), "$", "string"),
+        ).alias("any_source"),
     )
 
 
