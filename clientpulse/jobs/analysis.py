@@ -18,26 +18,31 @@ from clientpulse.sources import tables
 
 
 def device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Android, iPhone and iPad posts in the 15 minutes before the newest stamp."""
     typed = typed_device_log(spark, data_dir)
     return trailing.device_totals(typed, default_stop(typed))
 
 
 def devices_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of every client in the 15 minutes before the newest stamp."""
     typed = typed_device_log(spark, data_dir)
     return trailing.devices_in_use(typed, default_stop(typed))
 
 
 def top_languages_for_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading languages of the Android client (substring match) in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
     return trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
 
 
 def top_languages_suffix2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As top_languages_for_device, with the language read as the key's last two characters."""
     typed = typed_lang_log(spark, data_dir, lang_mode="suffix2")
     return trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
 
 
 def leaderboard_with_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Android top-ten languages labelled with display names."""
     typed = typed_lang_log(spark, data_dir)
     board = trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
     names = broadcast_if_small(tables.lang_names(spark, data_dir))
@@ -45,31 +50,37 @@ def leaderboard_with_language_names(spark: SparkSession, data_dir: str) -> DataF
 
 
 def language_totals_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per language over all clients in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
     return trailing.language_totals_all_devices(typed, default_stop(typed))
 
 
 def language_mix_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked client, each language's posts and share in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
     return trailing.language_mix_per_device(typed, default_stop(typed))
 
 
 def ios_android_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """iOS and Android posts and shares in the trailing 15 minutes."""
     typed = typed_device_log(spark, data_dir)
     return trailing.ios_android_share(typed, default_stop(typed))
 
 
 def top_languages_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading languages of iOS and of Android posts in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
     return trailing.top_languages_per_platform(typed, default_stop(typed))
 
 
 def leading_language_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language with most iOS posts and the one with most Android posts."""
     typed = typed_lang_log(spark, data_dir)
     return trailing.leading_language_per_platform(typed, default_stop(typed))
 
 
 def trailing_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-count rows stamped in the 15 minutes before the newest stamp (pruned read)."""
     typed = typed_device_log(spark, data_dir)
     return trailing_rows(typed, default_stop(typed)).select("device", "n", "calc_time", "day", "hour")
 
@@ -78,31 +89,37 @@ def trailing_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_trend_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 15-minute totals of the tracked clients at every stop 30 s apart."""
     typed = typed_device_log(spark, data_dir)
     return frames.device_trend_frames(typed, *default_grid(typed))
 
 
 def recent_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last ten trailing totals of Android, iPhone and iPad, zero where none."""
     typed = typed_device_log(spark, data_dir)
     return frames.recent_device_history(typed, default_stop(typed))
 
 
 def language_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ten languages per tracked client at every stop 30 s apart."""
     typed = typed_lang_log(spark, data_dir)
     return frames.language_leaderboard_frames(typed, *default_grid(typed))
 
 
 def platform_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """iOS and Android totals and shares at every stop 30 s apart."""
     typed = typed_device_log(spark, data_dir)
     return frames.platform_share_trend(typed, *default_grid(typed))
 
 
 def leading_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading iOS and Android language at every stop 30 s apart."""
     typed = typed_lang_log(spark, data_dir)
     return frames.leading_language_trend(typed, *default_grid(typed))
 
 
 def top_devices_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest clients at every stop 30 s apart."""
     typed = typed_device_log(spark, data_dir)
     return frames.top_devices_frames(typed, *default_grid(typed))
 
@@ -111,38 +128,46 @@ def top_devices_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device-count log with a 64-bit count and a parsed stamp."""
     return typed_device_log(spark, data_dir)
 
 
 def typed_device_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device-language log with the key split into client and whole language code."""
     use_utc(spark)
     return typed_ops.typed_device_lang_counts(tables.device_lang_count_log(spark, data_dir))
 
 
 def bad_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-log rows whose count does not read as a number."""
     return typed_ops.bad_count_rows(tables.device_count_log(spark, data_dir), tables.device_lang_count_log(spark, data_dir))
 
 
 def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client of the device log with first and last stamp, rows, total and unreadable counts."""
     return logs.device_catalog(typed_device_log(spark, data_dir))
 
 
 def daily_device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and client: total, busiest stamp and active stamps."""
     return logs.daily_device_summary(typed_device_log(spark, data_dir))
 
 
 def reconcile_archive_and_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: archived posts against both count logs, flagged where they differ."""
     return logs.reconcile_archive_and_counts(
         tables.archive(spark, data_dir), typed_device_log(spark, data_dir), typed_lang_log(spark, data_dir)
     )
 
 
 def reconcile_lang_and_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stamp and client: device count against summed language counts."""
     return logs.reconcile_lang_and_device_counts(typed_device_log(spark, data_dir), typed_lang_log(spark, data_dir))
 
 
 
 
 def device_growth_between_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: trailing 15-minute posts against the 15 minutes before."""
     typed = typed_device_log(spark, data_dir)
     return trailing.device_growth_between_windows(typed, default_stop(typed))

@@ -15,24 +15,30 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archive_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole archive with created_at added."""
     return plans.scan_archive_all(_archive(spark, data_dir))
 
 
 def hourly_post_volume_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation hour and client: archived rows and distinct ids."""
     return plans.hourly_post_volume_from_archive(_archive(spark, data_dir))
 
 
 def new_devices_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation hour: how many clients post for the first time."""
     return plans.new_devices_per_hour(_archive(spark, data_dir))
 
 
 def language_share_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of iOS and of Android archived posts."""
     return plans.language_share_by_platform(_archive(spark, data_dir))
 
 
 def publish_posts_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived posts as JSON messages for the topic, one per post, no key."""
     return plans.publish_posts_as_json(_archive(spark, data_dir))
 
 
 def platform_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation hour: iOS and Android archived posts and the iOS share."""
     return plans.platform_share_by_hour(_archive(spark, data_dir))

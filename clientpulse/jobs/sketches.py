@@ -11,19 +11,23 @@ from clientpulse.sources import tables
 
 
 def approx_distinct_posts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation hour and client: posts and estimated distinct post ids (HLL)."""
     use_utc(spark)
     return sketches.approx_distinct_posts_per_device(tables.topic_records(spark, data_dir))
 
 
 def approx_distinct_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive hour: rows and estimated distinct post ids (HLL)."""
     use_utc(spark)
     return sketches.approx_distinct_posts_per_hour(tables.archive(spark, data_dir))
 
 
 def approx_stamp_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: stamps and approximate median and 95th percentile of posts per stamp."""
     return sketches.approx_stamp_count_quantiles(typed_device_log(spark, data_dir))
 
 
 def sampled_device_share(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Per client: posts, estimated total and share from a 1% Bernoulli sample of records."""
     use_utc(spark)
     return sketches.sampled_device_share(tables.topic_records(spark, data_dir), fraction, seed)

@@ -111,6 +111,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str, max_records: in
 
 
 def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive written continuously by the ingest, read back."""
     t = _ingest(spark, data_dir, "stream_archive_posts", device_counts=False, device_lang_counts=False)
     return read_archive_table(spark, t).select(
         "id", "created_ms", "text", F.col("source").alias("device"), "lang", "day", "hour"
@@ -118,11 +119,13 @@ def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of undecodable records written by the ingest."""
     t = _ingest(spark, data_dir, "stream_reject_quarantine", archive=False, device_counts=False)
     return read_rejects_table(spark, t).select("kafka_partition", "kafka_offset", "value", "reason")
 
 
 def stream_device_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 s device-language counts written by the ingest, summed per key."""
     t = _ingest(spark, data_dir, "stream_device_lang_counts", archive=False, device_counts=False)
     stored = read_device_lang_counts_table(spark, t)
     s = stored.groupBy("calc_time", "device", "lang", "key").agg(F.sum("n").alias("n"))
@@ -141,18 +144,22 @@ def _running(spark: SparkSession, data_dir: str, job: str, keys: tuple[str, ...]
 
 
 def running_device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Never-expiring running totals per client over the stream."""
     return _running(spark, data_dir, "running_device_totals", ("device",))
 
 
 def running_device_lang_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Never-expiring running totals per client and language over the stream."""
     return _running(spark, data_dir, "running_device_lang_totals", ("device", "lang"))
 
 
 def stream_hourly_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running posts per creation hour and client, late posts included."""
     return _running(spark, data_dir, "stream_hourly_device_counts", ("day", "hour", "device"))
 
 
 def approx_top_languages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most frequent languages over the whole stream, from a bounded summary."""
     folder = run_folder(spark, "approx_top_languages")
     q = heavy_hitters.start_frequent_languages(
         _topic_stream(spark, data_dir), f"{folder}/summary", f"{folder}/_checkpoint", trigger={"availableNow": True}
