@@ -22,7 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     never invented. Only a local-mode session without the setting gets a fresh folder of
     its own, which is then registered as its checkpoint folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: only the session setting is visible
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        return folder
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if folder:
         return folder

@@ -51,7 +51,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     task, and decoding is CPU-bound; one round-robin shuffle lets every core decode.
     Inputs with at least one split per core, as any large table has, are returned as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) keep the input as is
+        return df
+    return df.repartition(cores) if splits < cores else df
