@@ -64,8 +64,15 @@ class IngestTables:
         return f"{self.root}/_checkpoint"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).hint("rebalance", "day", "hour")
+# Up to this many decoded records, a micro-batch writes each table from one task: no
+# rebalancing shuffle, and one file per day/hour folder. Larger batches rebalance by
+# day and hour so a hot hour is split over several writers.
+SINGLE_WRITER_ROWS = 100_000
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", single_writer: bool = False) -> None:
+    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+    out = out.coalesce(1) if single_writer else out.hint("rebalance", "day", "hour")
     w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour", BATCH_COLUMN)
     if fmt == "csv":
         w.options(**CSV_OPTIONS).csv(path)
@@ -82,26 +89,27 @@ def write_ingest_batch(
     """Decode one micro-batch of topic records and write every enabled table."""
     parsed = parse_records(spread_small_input(batch)).persist()
     try:
+        one = parsed.count() <= SINGLE_WRITER_ROWS  # also fills the cache every table reads
         posts = posts_from_parsed(parsed, keep=("kafka_ts",))
         if tables.archive:
-            _write_batch(archive_rows(posts), tables.archive_path, batch_id)
+            _write_batch(archive_rows(posts), tables.archive_path, batch_id, single_writer=one)
         if tables.device_counts:
             counts = device_counts_30s(posts)
             if tables.counts_format == "csv":
                 counts = stored_device_rows(counts)
-            _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format)
+            _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format, one)
         if tables.device_lang_counts:
             counts = device_lang_counts_30s(posts)
             if tables.counts_format == "csv":
                 counts = stored_lang_rows(counts)
-            _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format)
+            _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format, one)
         if tables.rejects:
             rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
             rejects = rejects.select(
                 "kafka_partition", "kafka_offset", "value", "reason",
                 day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"),
             )
-            _write_batch(rejects, tables.rejects_path, batch_id)
+            _write_batch(rejects, tables.rejects_path, batch_id, single_writer=one)
     finally:
         parsed.unpersist()
     if after_write is not None:
