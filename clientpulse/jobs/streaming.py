@@ -120,7 +120,7 @@ def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of undecodable records written by the ingest."""
-    t = _ingest(spark, data_dir, "stream_reject_quarantine", archive=False, device_counts=False)
+    t = _ingest(spark, data_dir, "stream_reject_quarantine")
     return read_rejects_table(spark, t).select("kafka_partition", "kafka_offset", "value", "reason")
 
 
