@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientpulse.functions.platforms import ANDROID
 from clientpulse.jobs.common import default_grid, default_stop, typed_device_log, typed_lang_log
