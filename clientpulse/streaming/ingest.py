@@ -9,7 +9,9 @@ or counted twice.
 
 Counts are on creation time (the end of the 30 s bucket the post was created in), with
 no watermark: a late post adds a row to its creation bucket in a later batch, and readers
-add stored rows up per key.
+add stored rows up per key. `time_basis="arrival"` buckets by arrival time instead, so a
+late post counts when it arrives; both are taken from the records, so a replayed batch
+gets the same stamps.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ class IngestTables:
     device_lang_counts: bool = True
     rejects: bool = True
     counts_format: str = "parquet"  # or "csv": the stored key/value/calculateTime layout
+    time_basis: str = "event"  # or "arrival": bucket counts by arrival time (kafka_ts) instead
 
     @property
     def archive_path(self) -> str:
@@ -91,15 +94,16 @@ def write_ingest_batch(
     try:
         one = parsed.count() <= SINGLE_WRITER_ROWS  # also fills the cache every table reads
         posts = posts_from_parsed(parsed, keep=("kafka_ts",))
+        bucket_time = "kafka_ts" if tables.time_basis == "arrival" else "created_at"
         if tables.archive:
             _write_batch(archive_rows(posts), tables.archive_path, batch_id, single_writer=one)
         if tables.device_counts:
-            counts = device_counts_30s(posts)
+            counts = device_counts_30s(posts, bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_device_rows(counts)
             _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format, one)
         if tables.device_lang_counts:
-            counts = device_lang_counts_30s(posts)
+            counts = device_lang_counts_30s(posts, bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_lang_rows(counts)
             _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format, one)

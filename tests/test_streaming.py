@@ -130,3 +130,16 @@ def test_frequent_languages_over_stream(spark, scratch_dir):
     assert len(top) <= 10
     for r in top:
         assert exact[r.lang] - n / 16 <= r.est_n <= exact[r.lang]
+
+
+def test_arrival_time_basis_counts_late_posts_on_arrival(spark, scratch_dir):
+    t = IngestTables(os.path.join(scratch_dir, "out"), time_basis="arrival", archive=False, device_lang_counts=False)
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    from clientpulse.operators.counting import arrival_time_device_counts
+    from clientpulse.operators.decode import parse_records, posts_from_parsed
+
+    exp = arrival_time_device_counts(posts_from_parsed(parse_records(tables.topic_records(spark, data_dir(SMALL))),
+                                                       keep=("kafka_ts",)))
+    got = summed_counts(read_device_counts_table(spark, t), ("device",))
+    cols = ["calc_time", "device", "n", "day", "hour"]
+    assert multiset(got, cols) == multiset(exp, cols)
