@@ -67,14 +67,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a table folder exists (resolving a path fails at once when it does not;
+    no file is read)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder (atomic on HDFS and local file systems)."""
+    """Rename a folder (atomic on HDFS and local file systems), through the session's
+    Hadoop file system, which the DataFrame API has no call for."""
     jvm = spark.sparkContext._jvm
     s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

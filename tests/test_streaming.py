@@ -143,3 +143,25 @@ def test_arrival_time_basis_counts_late_posts_on_arrival(spark, scratch_dir):
     got = summed_counts(read_device_counts_table(spark, t), ("device",))
     cols = ["calc_time", "device", "n", "day", "hour"]
     assert multiset(got, cols) == multiset(exp, cols)
+
+
+def test_switchable_sinks_report(spark):
+    from clientpulse.jobs import streaming as jobs
+
+    rows = {r.table_name: (r.written, r.posts) for r in
+            jobs.switchable_sinks(spark, data_dir(SMALL), archive=False).collect()}
+    valid = decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
+    assert rows == {"device_counts": (True, valid), "device_lang_counts": (True, valid), "archive": (False, None)}
+
+
+def test_second_available_now_run_writes_nothing(spark, scratch_dir):
+    t = IngestTables(os.path.join(scratch_dir, "out"))
+
+    def files():
+        return sorted(os.path.join(d, f) for d, _, fs in os.walk(t.root) if "_checkpoint" not in d for f in fs)
+
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    before = [(f, os.path.getmtime(f)) for f in files()]
+    q = run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    assert [p for p in q.recentProgress if p["numInputRows"]] == []
+    assert [(f, os.path.getmtime(f)) for f in files()] == before
