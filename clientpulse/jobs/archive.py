@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientpulse.plans import archive as plans
-from clientpulse.session import use_utc
+from clientpulse.session import run_folder, use_utc
 from clientpulse.sources import tables
+from clientpulse.sources.topic import publish
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,11 @@ def language_share_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_posts_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived posts as JSON messages for the topic, one per post, no key."""
-    return plans.publish_posts_as_json(_archive(spark, data_dir))
+    """Archived posts published as JSON messages (one text line each, no key), read back with their ids."""
+    path = f"{run_folder(spark, 'publish_posts_as_json')}/topic"
+    publish(plans.publish_posts_as_json(_archive(spark, data_dir)), path=path)
+    back = spark.read.text(path)
+    return back.select(F.from_json("value", "id BIGINT").getField("id").alias("id"), "value")
 
 
 def platform_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
