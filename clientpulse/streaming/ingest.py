@@ -70,7 +70,7 @@ class IngestTables:
 # Up to this many decoded records, a micro-batch writes each table from one task: no
 # rebalancing shuffle, and one file per day/hour folder. Larger batches rebalance by
 # day and hour so a hot hour is split over several writers.
-SINGLE_WRITER_ROWS = 100_000
+SINGLE_WRITER_ROWS = 20_000
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", single_writer: bool = False) -> None:
