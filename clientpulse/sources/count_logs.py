@@ -56,3 +56,10 @@ def read_lang_log(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """A stored log with its count as text, as written by other producers."""
     return read_partitioned(spark, path, RAW_COUNT_SCHEMA, fmt).withColumnRenamed("calculateTime", "calculate_time")
+
+
+def read_device_log_hour(spark: SparkSession, path: str, day: str, hour: str, fmt: str = "csv") -> DataFrame:
+    """One day/hour folder of a stored device log, typed; only that folder is listed and read."""
+    if len(day) != 8 or not day.isdigit() or len(hour) != 2 or not hour.isdigit():
+        raise ValueError("day is yyyyMMdd and hour is HH with a leading zero")
+    return read_device_log(spark, path, fmt).where((F.col("day") == F.lit(day)) & (F.col("hour") == F.lit(hour)))

@@ -55,3 +55,14 @@ def test_hour_scan_reads_only_that_hour(spark, scratch_dir):
     assert [(r.id, r.hour) for r in got] == [(2, "08")]
     with pytest.raises(Exception):
         read_archive(spark, path).count()
+
+
+def test_one_hour_scan_of_a_count_log(spark, scratch_dir):
+    from clientpulse.sources.count_logs import read_device_log_hour
+
+    path = os.path.join(scratch_dir, "device_counts_csv")
+    stamps = [datetime(2024, 3, 9, 23, 55, 0), datetime(2024, 3, 10, 8, 0, 30)]
+    write_count_log(stored_device_rows(counts(spark, stamps)), path, "csv")
+    plant_garbage(os.path.join(path, "day=20240309", "hour=23"))
+    got = read_device_log_hour(spark, path, "20240310", "08").collect()
+    assert [(r.n, r.hour) for r in got] == [(2, "08")]

@@ -165,3 +165,14 @@ def test_second_available_now_run_writes_nothing(spark, scratch_dir):
     q = run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
     assert [p for p in q.recentProgress if p["numInputRows"]] == []
     assert [(f, os.path.getmtime(f)) for f in files()] == before
+
+
+def test_ingest_can_write_counts_in_the_csv_layout(spark, scratch_dir):
+    t = IngestTables(os.path.join(scratch_dir, "out"), archive=False, device_lang_counts=False, counts_format="csv")
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    got = summed_counts(read_device_counts_table(spark, t), ("device",))
+    exp = device_counts_30s(decode_messages(tables.topic_records(spark, data_dir(SMALL))))
+    cols = ["calc_time", "device", "n", "day", "hour"]
+    assert multiset(got, cols) == multiset(exp, cols)
+    some_csv = [f for d, _, fs in os.walk(t.device_counts_path) for f in fs if f.endswith(".csv")]
+    assert some_csv
