@@ -23,12 +23,10 @@ MESSAGE_FIELDS = (
 )
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
-# Helper column names; dropped before results leave this module.
+# The parsed message (internal) and the rejection reason (part of `parse_records` output).
 _M = "_msg"
 _REASON = "reason"
 
-POST_COLUMNS = ("id", "created_ms", "created_at", "text", "device", "lang", "day", "hour")
-
 
 def _type(field: str) -> Column:
     return F.schema_of_variant(F.col(f"{_M}.{field}"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clientpulse.functions.times import day_of, hour_of
+from clientpulse.functions.times import day_of, hour_of, parse_stamp
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s
 from clientpulse.operators.decode import parse_records, posts_from_parsed, rejects_from_parsed
 from clientpulse.sources.archive import archive_rows
@@ -167,8 +167,6 @@ def read_archive_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
 def read_device_counts_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Stored device counts: calc_time, device, n, day, hour (one row per stored row)."""
     if tables.counts_format == "csv":
-        from clientpulse.functions.times import parse_stamp
-
         raw = _read(spark, tables.device_counts_path, "key STRING, value BIGINT, calculateTime STRING", "csv")
         return raw.select(parse_stamp("calculateTime").alias("calc_time"), F.col("key").alias("device"),
                           F.col("value").alias("n"), "day", "hour")
