@@ -30,4 +30,6 @@ def approx_stamp_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def sampled_device_share(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Per client: posts, estimated total and share from a 1% Bernoulli sample of records."""
     use_utc(spark)
-    return sketches.sampled_device_share(tables.topic_records(spark, data_dir), fraction, seed)
+    # Sample the records as stored (before any reshuffle), so a seed picks the same records
+    # whatever the number of cores.
+    return sketches.sampled_device_share(tables.read_table(spark, data_dir, tables.TOPIC), fraction, seed)
