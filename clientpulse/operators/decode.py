@@ -28,8 +28,12 @@ _M = "_msg"
 _REASON = "reason"
 
 
+_FIELDS = ("id", "createdAt", "source", "text", "lang")
+
+
 def _type(field: str) -> Column:
-    return F.schema_of_variant(F.col(f"{_M}.{field}"))
+    """JSON type of a top-level field (computed once per record, see `parse_records`)."""
+    return F.col(f"_t_{field}")
 
 
 def _reason(value: Column) -> Column:
@@ -66,6 +70,10 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = records.select(
         *records.columns, F.inline(F.array(F.struct(F.from_json(value, MESSAGE_FIELDS, _JSON_OPTIONS).alias(_M))))
     )
+    # The JSON type of each field, behind a second one-row generator for the same reason:
+    # the validity filter and the field extraction then read the types, not recompute them.
+    types = F.struct(*[F.schema_of_variant(F.col(f"{_M}.{f}")).alias(f"_t_{f}") for f in _FIELDS])
+    parsed = parsed.select(*records.columns, _M, F.inline(F.array(types)))
     reason = _reason(value)
     ok = reason.isNull()
 
