@@ -90,7 +90,12 @@ def write_ingest_batch(
     after_write: Callable[[int], None] | None = None,
 ) -> None:
     """Decode one micro-batch of topic records and write every enabled table."""
-    parsed = parse_records(spread_small_input(batch)).persist()
+    # Cache only what the tables read: the decoded fields, and the raw value of rejected
+    # records only (the raw JSON is most of a record's bytes).
+    parsed = parse_records(spread_small_input(batch)).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "reason", "id", "created_ms", "raw_source", "text", "lang",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    ).persist()
     try:
         one = parsed.count() <= SINGLE_WRITER_ROWS  # also fills the cache every table reads
         posts = posts_from_parsed(parsed, keep=("kafka_ts",))
