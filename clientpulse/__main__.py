@@ -3,8 +3,12 @@
     python -m clientpulse list
     python -m clientpulse device_totals /data/tables --show 20
     python -m clientpulse device_trend_frames /data/tables --out /data/reports/trend --format parquet
+    python -m clientpulse ingest --kafka b1:9092,b2:9092 --topic social_posts --out /data/posts
+    python -m clientpulse ingest --topic-dir /data/topic_dump --out /data/posts --available-now
 
 Queries are the public functions of `clientpulse.jobs.*` that take (spark, tables_folder).
+`ingest` runs the streaming ingest (archive, 30 s device and device-language counts,
+quarantine) every 30 seconds until stopped, or once over what is there with --available-now.
 """
 
 from __future__ import annotations
@@ -27,7 +31,45 @@ def available() -> dict:
     return found
 
 
+def ingest(argv) -> None:
+    p = argparse.ArgumentParser(prog="python -m clientpulse ingest")
+    src = p.add_mutually_exclusive_group(required=True)
+    src.add_argument("--kafka", help="bootstrap servers")
+    src.add_argument("--topic-dir", help="folder of topic record files")
+    p.add_argument("--topic", default="social_posts")
+    p.add_argument("--out", required=True, help="root folder of the written tables and the checkpoint")
+    p.add_argument("--max-records", type=int, help="cap on topic records per micro-batch (Kafka)")
+    p.add_argument("--max-files", type=int, help="cap on files per micro-batch (topic folder)")
+    p.add_argument("--no-archive", action="store_true")
+    p.add_argument("--no-device-counts", action="store_true")
+    p.add_argument("--no-device-lang-counts", action="store_true")
+    p.add_argument("--counts-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--time-basis", default="event", choices=["event", "arrival"])
+    p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    a = p.parse_args(argv)
+    from clientpulse.session import build_session, use_utc
+    from clientpulse.sources.topic import read_topic_stream
+    from clientpulse.streaming.ingest import IngestTables, start_ingest
+
+    spark = build_session(a.master)
+    use_utc(spark)
+    records = read_topic_stream(spark, a.topic_dir, bootstrap_servers=a.kafka, topic=a.topic,
+                                max_files_per_trigger=a.max_files, max_records_per_trigger=a.max_records)
+    tables = IngestTables(a.out, archive=not a.no_archive, device_counts=not a.no_device_counts,
+                          device_lang_counts=not a.no_device_lang_counts, counts_format=a.counts_format,
+                          time_basis=a.time_basis)
+    trigger = {"availableNow": True} if a.available_now else {"processingTime": "30 seconds"}
+    start_ingest(records, tables, trigger=trigger, query_name="clientpulse_ingest").awaitTermination()
+
+
 def main(argv=None) -> None:
+    import sys
+
+    args = sys.argv[1:] if argv is None else argv
+    if args and args[0] == "ingest":
+        ingest(args[1:])
+        return
     p = argparse.ArgumentParser(prog="python -m clientpulse", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("query", help="query name, or 'list'")
@@ -36,7 +78,7 @@ def main(argv=None) -> None:
     p.add_argument("--out", help="write the result here instead of printing it")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--master", default="local[*]")
-    a = p.parse_args(argv)
+    a = p.parse_args(args)
     queries = available()
     if a.query == "list":
         for name in sorted(queries):

@@ -56,11 +56,16 @@ def local_path(path: str) -> str:
     return path
 
 
-def build_session(master: str = "local[*]", app: str = "clientpulse", **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect (UTC, adaptive execution, no web UI)."""
+def build_session(master: str | None = "local[*]", app: str = "clientpulse", **conf: str) -> SparkSession:
+    """A session with the settings the jobs expect (UTC, adaptive execution, no web UI).
+
+    `master=None` leaves the master to `spark-submit`.
+    """
+    b = SparkSession.builder
+    if master:
+        b = b.master(master)
     b = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        b.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
