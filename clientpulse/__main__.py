@@ -5,6 +5,7 @@
     python -m clientpulse device_trend_frames /data/tables --out /data/reports/trend --format parquet
     python -m clientpulse ingest --kafka b1:9092,b2:9092 --topic social_posts --out /data/posts
     python -m clientpulse ingest --topic-dir /data/topic_dump --out /data/posts --available-now
+    python -m clientpulse compact /data/logs/device_counts --format csv
 
 Queries are the public functions of `clientpulse.jobs.*` that take (spark, tables_folder).
 `ingest` runs the streaming ingest (archive, 30 s device and device-language counts,
@@ -63,12 +64,26 @@ def ingest(argv) -> None:
     start_ingest(records, tables, trigger=trigger, query_name="clientpulse_ingest").awaitTermination()
 
 
+def compact(argv) -> None:
+    p = argparse.ArgumentParser(prog="python -m clientpulse compact")
+    p.add_argument("table", help="day/hour partitioned count log (key, value, calculateTime)")
+    p.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    p.add_argument("--master", default=None)
+    a = p.parse_args(argv)
+    from clientpulse.plans.maintenance import compact_partitions
+    from clientpulse.session import build_session
+    from clientpulse.sources.count_logs import RAW_COUNT_SCHEMA
+
+    old = compact_partitions(build_session(a.master), a.table, RAW_COUNT_SCHEMA, a.format)
+    print(f"compacted {a.table}; the previous files are kept in {old}")
+
+
 def main(argv=None) -> None:
     import sys
 
     args = sys.argv[1:] if argv is None else argv
-    if args and args[0] == "ingest":
-        ingest(args[1:])
+    if args and args[0] in ("ingest", "compact"):
+        (ingest if args[0] == "ingest" else compact)(args[1:])
         return
     p = argparse.ArgumentParser(prog="python -m clientpulse", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
