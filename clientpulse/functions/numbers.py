@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional surrounding white space, optional sign, digits, and an optional fraction
-# that is dropped. Anything else reads as null.
-COUNT_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
+# that is dropped. Anything else reads as null. `\z` anchors at the very end (Java's `$`
+# would also accept a trailing line terminator such as U+0085).
+COUNT_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*\z"
 
 
 def parse_count(text: Column | str) -> Column:

@@ -53,7 +53,8 @@ def test_cleaning_is_stable_on_clean_names(spark):
 def test_parse_count(spark):
     cases = {"1": 1, "+5": 5, " 7": 7, "3.0": 3, "-3.7": -3, "007": 7, "\t8\n": 8, "x": None, "NaN": None,
              "12a": None, "-": None, "": None, None: None, "3.": None, ".5": None,
-             "99999999999999999999": None, "9223372036854775807": 9223372036854775807, "4294967296": 4294967296}
+             "99999999999999999999": None, "9223372036854775807": 9223372036854775807, "4294967296": 4294967296,
+             "7\u0085": None, "7\u2028": None}
     df = one_col(spark, list(cases)).select("x", parse_count("x").alias("n"))
     assert {r.x: r.n for r in df.collect()} == cases
 
