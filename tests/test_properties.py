@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from clientpulse.functions import clean_client_label, lang_key, parse_count, split_lang_key
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 COUNT_RE = re.compile(r"^[ \t\n\x0b\f\r]*([+-]?[0-9]+)(?:\.[0-9]+)?[ \t\n\x0b\f\r]*$")
 
