@@ -147,6 +147,11 @@ def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.device_catalog(typed_device_log(spark, data_dir))
 
 
+def hourly_language_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored hour, client and language: posts and rows of the device-language log."""
+    return logs.hourly_language_rollup(typed_lang_log(spark, data_dir).drop("key"))
+
+
 def daily_device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and client: total, busiest stamp and active stamps."""
     return logs.daily_device_summary(typed_device_log(spark, data_dir))

@@ -28,6 +28,13 @@ def hourly_rollup_counts(typed: DataFrame) -> DataFrame:
     )
 
 
+def hourly_language_rollup(typed_lang: DataFrame) -> DataFrame:
+    """Per stored (day, hour, device, lang): n (null if none parse) and rows, for charts over days."""
+    return typed_lang.groupBy("day", "hour", "device", "lang").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def daily_device_summary(typed: DataFrame) -> DataFrame:
     """Per (day, device): total, the busiest stamp (earliest on ties) and active stamps.
 
@@ -128,3 +135,6 @@ SELECT 'device_lang_counts' AS table_name, key, value, calculate_time, day, hour
 WHERE {_COUNT_TEXT} IS NULL"""
 
 STORED_DEVICE_COUNTS_SQL = "SELECT key, value, calculate_time, day, hour FROM device_counts"
+
+HOURLY_LANGUAGE_ROLLUP_SQL = f"""WITH {TYPED_DEVICE_LANG_COUNTS_CTE}
+SELECT day, hour, device, lang, CAST(sum(n) AS BIGINT) AS n, count(*) AS rows FROM typed_dlc GROUP BY 1, 2, 3, 4"""
