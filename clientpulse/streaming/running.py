@@ -48,3 +48,30 @@ def current_totals(spark: SparkSession, path: str, keys: tuple[str, ...]) -> Dat
     log = spark.read.parquet(path)
     latest = log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
     return latest.select(*keys, "n")
+
+
+def start_hourly_counts(
+    records: DataFrame, path: str, checkpoint: str, watermark: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running posts per creation (day, hour, device).
+
+    Without `watermark` nothing is ever dropped and state keeps one row per hour and client.
+    With a watermark (say "6 hours"), counts are grouped by an event-time hour window, so
+    Spark evicts the state of hours older than the watermark; posts arriving later than that
+    are then left out. Updates are written as in `start_running_totals`.
+    """
+    if watermark is None:
+        return start_running_totals(records, ("day", "hour", "device"), path, checkpoint, trigger)
+    hourly = streaming_posts(records).withWatermark("created_at", watermark).groupBy(
+        F.window("created_at", "1 hour").alias("w"), "device"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    out = hourly.select(
+        F.date_format("w.start", "yyyyMMdd").alias("day"), F.date_format("w.start", "HH").alias("hour"), "device", "n"
+    )
+    w = (
+        out.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: _append_updates(df, bid, path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "30 seconds"}))
+    )
+    return w.start()

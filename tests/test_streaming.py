@@ -176,3 +176,15 @@ def test_ingest_can_write_counts_in_the_csv_layout(spark, scratch_dir):
     assert multiset(got, cols) == multiset(exp, cols)
     some_csv = [f for d, _, fs in os.walk(t.device_counts_path) for f in fs if f.endswith(".csv")]
     assert some_csv
+
+
+def test_hourly_counts_with_a_generous_watermark_drop_nothing(spark, scratch_dir):
+    topic = spooled(spark, scratch_dir, 300)
+    folder = os.path.join(scratch_dir, "hourly")
+    q = running.start_hourly_counts(read_topic_stream(spark, topic, max_files_per_trigger=1), f"{folder}/t",
+                                    f"{folder}/cp", watermark="30 days", trigger={"availableNow": True})
+    q.awaitTermination()
+    keys = ("day", "hour", "device")
+    got = running.current_totals(spark, f"{folder}/t", keys)
+    exp = decode_messages(tables.topic_records(spark, data_dir(SMALL))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    assert multiset(got, [*keys, "n"]) == multiset(exp, [*keys, "n"])
