@@ -45,7 +45,7 @@ def ingest(argv) -> None:
     p.add_argument("--no-device-counts", action="store_true")
     p.add_argument("--no-device-lang-counts", action="store_true")
     p.add_argument("--counts-format", default="parquet", choices=["parquet", "csv"])
-    p.add_argument("--time-basis", default="event", choices=["event", "arrival"])
+    p.add_argument("--time-basis", default="event", choices=["event", "arrival", "batch"])
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     a = p.parse_args(argv)

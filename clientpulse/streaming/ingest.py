@@ -10,8 +10,9 @@ or counted twice.
 Counts are on creation time (the end of the 30 s bucket the post was created in), with
 no watermark: a late post adds a row to its creation bucket in a later batch, and readers
 add stored rows up per key. `time_basis="arrival"` buckets by arrival time instead, so a
-late post counts when it arrives; both are taken from the records, so a replayed batch
-gets the same stamps.
+late post counts when it arrives; both are taken from the records. `time_basis="batch"`
+stamps all counts of a micro-batch with the batch's processing time; that time is fixed
+in the query's offset log, so a replayed batch gets the same stamp.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clientpulse.functions.keys import lang_key
 from clientpulse.functions.times import day_of, hour_of, parse_stamp
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s
 from clientpulse.operators.decode import parse_records, posts_from_parsed, rejects_from_parsed
@@ -32,6 +34,18 @@ from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
 from clientpulse.sources.tables import spread_small_input
 
 BATCH_COLUMN = "batch"
+BATCH_TIME = "_batch_time"
+
+
+def _counts(posts: DataFrame, keys: tuple[str, ...], bucket_time: str | None) -> DataFrame:
+    """30 s bucket counts, or per-batch counts stamped with the batch time when `bucket_time` is None."""
+    if bucket_time is not None:
+        return device_counts_30s(posts, bucket_time) if keys == ("device",) else device_lang_counts_30s(posts, bucket_time)
+    c = posts.groupBy(F.col(BATCH_TIME).alias("calc_time"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    out = c.select("calc_time", *keys, "n", day_of("calc_time").alias("day"), hour_of("calc_time").alias("hour"))
+    if keys == ("device", "lang"):
+        out = out.select("calc_time", "device", "lang", lang_key("device", "lang").alias("key"), "n", "day", "hour")
+    return out
 
 
 @dataclass(frozen=True)
@@ -44,7 +58,9 @@ class IngestTables:
     device_lang_counts: bool = True
     rejects: bool = True
     counts_format: str = "parquet"  # or "csv": the stored key/value/calculateTime layout
-    time_basis: str = "event"  # or "arrival": bucket counts by arrival time (kafka_ts) instead
+    # "event": 30 s creation-time buckets; "arrival": 30 s arrival-time (kafka_ts) buckets;
+    # "batch": one stamp per micro-batch, the batch's processing time in whole seconds.
+    time_basis: str = "event"
 
     @property
     def archive_path(self) -> str:
@@ -95,20 +111,22 @@ def write_ingest_batch(
     parsed = parse_records(spread_small_input(batch)).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "reason", "id", "created_ms", "raw_source", "text", "lang",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        *([BATCH_TIME] if BATCH_TIME in batch.columns else []),
     ).persist()
     try:
         one = parsed.count() <= SINGLE_WRITER_ROWS  # also fills the cache every table reads
-        posts = posts_from_parsed(parsed, keep=("kafka_ts",))
-        bucket_time = "kafka_ts" if tables.time_basis == "arrival" else "created_at"
+        batch_time = (BATCH_TIME,) if tables.time_basis == "batch" else ()
+        posts = posts_from_parsed(parsed, keep=("kafka_ts", *batch_time))
+        bucket_time = {"event": "created_at", "arrival": "kafka_ts"}.get(tables.time_basis)
         if tables.archive:
             _write_batch(archive_rows(posts), tables.archive_path, batch_id, single_writer=one)
         if tables.device_counts:
-            counts = device_counts_30s(posts, bucket_time)
+            counts = _counts(posts, ("device",), bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_device_rows(counts)
             _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format, one)
         if tables.device_lang_counts:
-            counts = device_lang_counts_30s(posts, bucket_time)
+            counts = _counts(posts, ("device", "lang"), bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_lang_rows(counts)
             _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format, one)
@@ -139,6 +157,9 @@ def start_ingest(
     `after_write(batch_id)` runs after a batch's tables are written and before Spark
     commits the batch (a hook for metrics or recovery drills).
     """
+    if tables.time_basis == "batch":
+        # Evaluated once per micro-batch and recorded with its offsets, so a replay keeps it.
+        records = records.withColumn(BATCH_TIME, F.date_trunc("second", F.current_timestamp()))
     w = records.writeStream.foreachBatch(
         lambda df, bid: write_ingest_batch(df, bid, tables, after_write)
     ).option("checkpointLocation", tables.checkpoint_path)

@@ -188,3 +188,16 @@ def test_hourly_counts_with_a_generous_watermark_drop_nothing(spark, scratch_dir
     got = running.current_totals(spark, f"{folder}/t", keys)
     exp = decode_messages(tables.topic_records(spark, data_dir(SMALL))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     assert multiset(got, [*keys, "n"]) == multiset(exp, [*keys, "n"])
+
+
+def test_batch_time_basis_gives_one_stamp_per_batch(spark, scratch_dir):
+    topic = spooled(spark, scratch_dir, 300)
+    t = IngestTables(os.path.join(scratch_dir, "out"), time_basis="batch", archive=False)
+    run_available_now(read_topic_stream(spark, topic, max_files_per_trigger=1), t)
+    counts = spark.read.parquet(t.device_counts_path)
+    per_batch = counts.groupBy("batch").agg(F.countDistinct("calc_time").alias("stamps"), F.sum("n").alias("n"))
+    rows = per_batch.collect()
+    assert len(rows) > 1 and all(r.stamps == 1 for r in rows)
+    assert sum(r.n for r in rows) == decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
+    lang = read_device_lang_counts_table(spark, t)
+    assert lang.agg(F.sum("n")).first()[0] == sum(r.n for r in rows)
