@@ -33,6 +33,7 @@ def test_dedupe_archive_by_id(spark):
         cols = ["id", "created_ms", "text", "source", "lang", "day", "hour"]
         # every output row is one of the id's archive rows
         assert got.select(*cols).exceptAll(a.select(*cols).distinct()).count() == 0
+        got.unpersist()
 
 
 def test_upsert_posts_into_archive(spark):
@@ -50,3 +51,4 @@ def test_upsert_posts_into_archive(spark):
     from_topic = got.where("origin = 'topic'").select(*cols)
     topic_rows = posts.select("id", "created_ms", "text", F.col("device").alias("source"), "lang", "day", "hour")
     assert from_topic.exceptAll(topic_rows.distinct()).count() == 0
+    got.unpersist()

@@ -15,12 +15,16 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def dev(spark):
-    return typed_device_log(spark, data_dir("sf0.01")).cache()
+    df = typed_device_log(spark, data_dir("sf0.01")).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def lang(spark):
-    return typed_lang_log(spark, data_dir("sf0.01")).cache()
+    df = typed_lang_log(spark, data_dir("sf0.01")).cache()
+    yield df
+    df.unpersist()
 
 
 STOPS = [datetime(2024, 3, 9, 23, 0, 0) + timedelta(seconds=30 * i) for i in range(0, 240, 37)]
@@ -35,6 +39,7 @@ def test_device_trend_frames_equal_device_totals(dev):
     for stop in STOPS:
         frame = trend.where(F.col("stop_time") == F.lit(stop))
         assert rows(frame, ["device", "n"]) == rows(trailing.device_totals(dev, stop), ["device", "n"])
+    trend.unpersist()
 
 
 def test_language_frames_equal_top_languages(lang):
@@ -44,6 +49,7 @@ def test_language_frames_equal_top_languages(lang):
             frame = board.where((F.col("stop_time") == F.lit(stop)) & (F.col("device") == device))
             single = trailing.top_languages_for_device(lang, device, stop)
             assert rows(frame, ["rank", "lang", "n"]) == rows(single, ["rank", "lang", "n"])
+    board.unpersist()
 
 
 def test_step_longer_than_interval(dev):
