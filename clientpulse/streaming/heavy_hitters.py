@@ -10,6 +10,8 @@ error is below 0.1% of N.
 
 The summary is a small table written once per micro-batch (partitioned by batch), so a
 replayed batch rewrites its own summary and state never grows beyond `counters` rows.
+Readers use the newest batch only; older batch folders (at most `counters` rows each) are
+a history that can be expired like any log.
 """
 
 from __future__ import annotations
