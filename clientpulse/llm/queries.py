@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from clientpulse.llm.byte_bpe import decode_documents, encode_documents
 from clientpulse.llm.exact_dedup import exact_duplicates
+from clientpulse.llm.language_id import identify_language, language_dictionaries
 from clientpulse.llm.packing import Capacity, document_pieces, pack_best_fit
+from clientpulse.llm.simhash import near_duplicates
 from clientpulse.llm.tables import read_table
 from clientpulse.llm.token_counts import count_tokens
 from clientpulse.llm.token_files import read_token_files, write_token_files
@@ -59,3 +61,18 @@ def token_counts_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over a context of 4096 tokens."""
     counts = count_tokens(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its SimHash over shingles of four words, and its group of near copies at up to 4 bits."""
+    found = near_duplicates(read_table(spark, tables, "documents"), shingle_words=4, max_distance=4)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def languages_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the others are `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, tables, "documents")
+    dictionaries = language_dictionaries(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), dictionaries).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
