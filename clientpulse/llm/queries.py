@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from clientpulse.llm.byte_bpe import decode_documents, encode_documents
 from clientpulse.llm.exact_dedup import exact_duplicates
 from clientpulse.llm.language_id import identify_language, language_dictionaries
+from clientpulse.llm.line_dedup import near_duplicate_lines
+from clientpulse.llm.lm_scoring import score_documents
 from clientpulse.llm.packing import Capacity, document_pieces, pack_best_fit
 from clientpulse.llm.simhash import near_duplicates
 from clientpulse.llm.tables import read_table
 from clientpulse.llm.token_counts import count_tokens
 from clientpulse.llm.token_files import read_token_files, write_token_files
+from clientpulse.llm.topk_search import top_k_inner_product
 from clientpulse.session import run_folder
 
 
@@ -76,3 +79,22 @@ def languages_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     dictionaries = language_dictionaries(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector, searched among all."""
+    found = top_k_inner_product(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's log-probability under a language model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = score_documents(read_table(spark, tables, "documents"), is_training=~held_out)
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), *scores.columns[2:])
+
+
+def near_copies_of_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct line of the documents, with its copies and its class of lines up to two edits apart."""
+    found = near_duplicate_lines(read_table(spark, tables, "documents"), max_edits=2)
+    return found.select("line_id", F.sha2("line", 256).alias("line_sha256"), F.col("first_id").alias("doc_id"), "copies", "links", "class_id")
