@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count, islice
 
 import numpy as np
@@ -13,11 +13,15 @@ import pyarrow.compute as pc
 
 #: Unicode's white space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: White space with the word after it; no tokenizer here joins characters across the end of such a chunk.
-words_with_space = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Words with a space before them, apart from signs that follow, or any other run of white space and signs. No
+#: tokenizer here joins characters across the end of such a chunk.
+words_with_space = re.compile(
+    rf" ?[{_LATIN}]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+).findall
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of a slice have about `max_bytes` together; a longer text is a slice of its own."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -42,14 +46,14 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class WordMemo:
     """Encodes texts word by word and remembers the words, as most of a text repeats them.
 
-    `encode` turns a list of distinct chunks into one sequence of integers each, and `split`
+    `encode` turns a list of distinct chunks into integers: how many each has, and all of them in order. `split`
     cuts a text into chunks that are encoded alike wherever they stand. At most about
     `most_words` are remembered, so memory stays bounded on any vocabulary.
     """
 
     def __init__(
         self,
-        encode: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         split: Callable[[str], list[str]] = words_with_space,
         most_words: int = 500_000,
     ):
@@ -76,9 +80,36 @@ class WordMemo:
         return ragged(self._pool, lengths, self._starts[words]), bounds
 
     def _learn(self, words: list[str]) -> None:
-        codes = self._encode(words)
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-        pool = np.fromiter(chain.from_iterable(codes), np.int32, int(lengths.sum()))
+        lengths, pool = self._encode(words)
         self._lengths = np.concatenate([self._lengths, lengths])
-        self._pool = np.concatenate([self._pool, pool])
+        self._pool = np.concatenate([self._pool, pool.astype(np.int32)])
         self._starts = np.cumsum(self._lengths) - self._lengths
+
+
+def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """An `encode` for WordMemo by a tokenizer of the tokenizers library, without added special tokens.
+
+    Words that start with a space are encoded as one text, which spares most of the cost of a call,
+    and the tokens' offsets tell the words apart.
+    """
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        spaced = np.fromiter((w[0] == " " and not w.isspace() for w in words), bool, len(words))
+        order = np.argsort(~spaced, kind="stable")
+        words, joined = [words[i] for i in order], int(spaced.sum())
+        cuts = [*range(0, joined, words_at_once), *range(joined, len(words) + 1)]
+        texts, ends = [], []
+        for a, b in zip(cuts, cuts[1:]):
+            texts.append("".join(words[a:b]))
+            ends.append(np.cumsum(np.fromiter(map(len, words[a:b]), np.int64, b - a)))
+        lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), 64):
+            for found, end in zip(tokenizer.encode_batch(texts[at : at + 64], add_special_tokens=False), ends[at:]):
+                ids.append(np.array(found.ids, np.int64))
+                starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+                lengths.append(np.diff(np.searchsorted(starts, end[:-1]), prepend=0, append=len(found)))
+        found, place = np.concatenate(lengths), np.empty((2, len(order)), np.int64)
+        place[:, order] = found, np.cumsum(found) - found
+        return place[0], ragged(np.concatenate(ids), *place)
+
+    return encode

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientpulse.llm.arrow_text import WordMemo, bounded_slices, list_array, ragged
+from clientpulse.llm.arrow_text import WordMemo, bounded_slices, library_encoder, list_array, ragged
 
 
 def byte_characters() -> list[str]:
@@ -57,7 +57,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
         size = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             size[rank] = len(token)
-        memo = WordMemo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        memo = WordMemo(library_encoder(tokenizer))
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text").to_pylist())
             columns = {"id": part.column("id"), "token_ids": list_array(ids, bounds)}

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientpulse.llm.arrow_text import WordMemo, bounded_slices
+from clientpulse.llm.arrow_text import WordMemo, bounded_slices, library_encoder
 from clientpulse.llm.tables import stored
 
 
@@ -44,7 +44,7 @@ def document_pieces(
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
-        memo = WordMemo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        memo = WordMemo(library_encoder(tokenizer))
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text").to_pylist())
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

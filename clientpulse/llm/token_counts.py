@@ -115,7 +115,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
         processor = SentencePieceProcessor(model_file=model_path)
         counter = PieceCounter(processor)
-        memo = WordMemo(lambda words: counter(words)[:, None].tolist(), split=_words)
+        memo = WordMemo(lambda words: (np.ones(len(words), np.int64), counter(words)), split=_words)
         for part in bounded_slices(batches, "text"):
             counts, bounds = memo([processor.normalize(t) for t in part.column("text").to_pylist()])
             n_tokens = np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds])
