@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain, count, islice
 
 import numpy as np
@@ -55,7 +56,7 @@ class WordMemo:
         self,
         encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         split: Callable[[str], list[str]] = words_with_space,
-        most_words: int = 500_000,
+        most_words: int = 250_000,
     ):
         self._encode, self._split, self._most = encode, split, most_words
         self._forget()
@@ -113,3 +114,16 @@ def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]
         return place[0], ragged(np.concatenate(ids), *place)
 
     return encode
+
+
+@cache
+def file_encoder(path: str) -> WordMemo:
+    """The encoder of a tokenizer file; special tokens' strings in texts are ordinary text.
+
+    It stays in the worker process, so later tasks there find the words known, and memory is taken once.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return WordMemo(library_encoder(tokenizer))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,26 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]):
     return tokenizer
 
 
+@cache
+def _encoder(ranks_path: str) -> WordMemo:
+    return WordMemo(library_encoder(tokenizer_from_ranks(read_ranks(ranks_path))))
+
+
+@cache
+def _token_bytes(ranks_path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many bytes each token has, where they start, and the bytes of all tokens, read back from their characters."""
+    table = {letter: byte for byte, letter in enumerate(byte_characters())}
+    vocabulary = tokenizer_from_ranks(read_ranks(ranks_path)).get_vocab()
+    size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, i in vocabulary.items():
+        size[i] = len(token)
+    starts = np.cumsum(size) - size
+    pool = np.zeros(int(size.sum()), np.uint8)
+    for token, i in vocabulary.items():
+        pool[starts[i] : starts[i] + size[i]] = [table[letter] for letter in token]
+    return size, starts, pool
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", with_offsets: bool = False) -> DataFrame:
     """`id` and `token_ids` of every whole text; with `with_offsets` also where each token ends, in bytes of the text.
 
@@ -52,12 +73,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        tokenizer = tokenizer_from_ranks(ranks)
-        size = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
-            size[rank] = len(token)
-        memo = WordMemo(library_encoder(tokenizer))
+        memo, (size, _, _) = _encoder(ranks_path), _token_bytes(ranks_path)
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text").to_pylist())
             columns = {"id": part.column("id"), "token_ids": list_array(ids, bounds)}
@@ -80,15 +96,7 @@ def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {letter: byte for byte, letter in enumerate(byte_characters())}
-        vocabulary = tokenizer_from_ranks(read_ranks(ranks_path)).get_vocab()
-        size = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            size[i] = len(token)
-        starts = np.cumsum(size) - size
-        pool = np.zeros(int(size.sum()), np.uint8)
-        for token, i in vocabulary.items():
-            pool[starts[i] : starts[i] + size[i]] = [table[letter] for letter in token]
+        size, starts, pool = _token_bytes(ranks_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

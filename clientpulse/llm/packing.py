@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientpulse.llm.arrow_text import WordMemo, bounded_slices, library_encoder
+from clientpulse.llm.arrow_text import bounded_slices, file_encoder
 from clientpulse.llm.tables import stored
 
 
@@ -40,11 +40,7 @@ def document_pieces(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        memo = WordMemo(library_encoder(tokenizer))
+        memo = file_encoder(tokenizer_path)
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text").to_pylist())
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

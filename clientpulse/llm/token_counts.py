@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,15 @@ class PieceCounter:
         return total
 
 
+@cache
+def _counter(model_path: str) -> tuple:
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_file=model_path)
+    counter = PieceCounter(processor)
+    return processor, WordMemo(lambda words: (np.ones(len(words), np.int64), counter(words)), split=_words)
+
+
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id`, `n_bytes` and `n_tokens` of every whole text, as the model's own library counts them.
 
@@ -111,11 +121,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_file=model_path)
-        counter = PieceCounter(processor)
-        memo = WordMemo(lambda words: (np.ones(len(words), np.int64), counter(words)), split=_words)
+        processor, memo = _counter(model_path)
         for part in bounded_slices(batches, "text"):
             counts, bounds = memo([processor.normalize(t) for t in part.column("text").to_pylist()])
             n_tokens = np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds])

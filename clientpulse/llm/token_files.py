@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientpulse.llm.arrow_text import WordMemo, bounded_slices, library_encoder, list_array
+from clientpulse.llm.arrow_text import bounded_slices, file_encoder, list_array
 from clientpulse.llm.tables import stored
 
 MAX_BITS = 20
@@ -100,9 +100,7 @@ def tokenised_in_order(docs: DataFrame, tokenizer_path: str, end_id: int, id_col
     width = "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        memo = WordMemo(library_encoder(tokenizer))
+        memo = file_encoder(tokenizer_path)
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text").to_pylist())
             ids = np.insert(ids, bounds[1:], end_id).astype(width)
