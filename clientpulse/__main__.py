@@ -93,6 +93,11 @@ def main(argv=None) -> None:
     p.add_argument("--out", help="write the result here instead of printing it")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--master", default="local[*]")
+    p.add_argument("--stop", help="end of the trailing interval, as '2024-03-10 01:30:00' (default: the newest stamp)")
+    p.add_argument("--interval", type=int, help="seconds of the trailing interval (default 900)")
+    p.add_argument("--device", help="client whose languages are ranked")
+    p.add_argument("--k", type=int, help="how many languages are ranked (default 10)")
+    p.add_argument("--match", choices=["contains", "exact"], help="how --device is compared")
     a = p.parse_args(args)
     queries = available()
     if a.query == "list":
@@ -102,10 +107,13 @@ def main(argv=None) -> None:
         return
     if a.query not in queries or not a.tables:
         p.error(f"unknown query {a.query!r} or missing tables folder; try 'list'")
+    given = {name: getattr(a, name) for name in ("stop", "interval", "device", "k", "match") if getattr(a, name) is not None}
+    if unknown := given.keys() - inspect.signature(queries[a.query]).parameters.keys():
+        p.error(f"{a.query} takes no {', '.join(sorted(unknown))}")
     from clientpulse.session import build_session
 
     spark = build_session(a.master)
-    df = queries[a.query](spark, a.tables)
+    df = queries[a.query](spark, a.tables, **given)
     if a.out:
         df.write.mode("errorifexists").format(a.format).save(a.out)
     else:

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A tag is `<` or `</` followed by a letter, up to the next `>` that is not inside a
-# quoted attribute value. Possessive quantifiers keep the match linear. A `<` that starts
-# no tag (as in `I <3 U`) is left alone.
-TAG_PATTERN = r"""</?[A-Za-z](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# quoted attribute value; only a quote right after `=` opens one. Possessive quantifiers keep
+# the match linear. A `<` that starts no tag (as in `I <3 U`) is left alone.
+TAG_PATTERN = r"""</?[A-Za-z](?:[^>=]++|=(?:\s*+(?:"[^"]*+"|'[^']*+'))?+)*+>"""
 
 # White space for collapsing: Java's \s plus the no-break space that `&nbsp;` decodes to.
 WHITESPACE_RUN = r"[\s\u00A0]+"
@@ -29,7 +29,8 @@ def clean_client_label(label: Column | str) -> Column:
     s = F.col(label) if isinstance(label, str) else label
     untagged = F.when(s.contains("<"), F.regexp_replace(s, TAG_PATTERN, "")).otherwise(s)
     apos = F.regexp_replace(untagged, "&apos;", "&#39;")
-    decoded = F.when(untagged.contains("&"), _unescape(apos)).otherwise(untagged)
+    # The decoder gives null for a number that is no character; such a label stays as sent.
+    decoded = F.when(untagged.contains("&"), F.coalesce(_unescape(apos), untagged)).otherwise(untagged)
     return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(
         F.trim(F.regexp_replace(decoded, WHITESPACE_RUN, " "))
     )

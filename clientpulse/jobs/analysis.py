@@ -5,83 +5,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientpulse.functions.platforms import ANDROID
-from clientpulse.jobs.common import default_grid, default_stop, typed_device_log, typed_lang_log
+from clientpulse.jobs.common import chosen_stop, default_grid, typed_device_log, typed_lang_log
 from clientpulse.operators import typed as typed_ops
-from clientpulse.operators.broadcast import broadcast_if_small
-from clientpulse.operators.trailing import trailing_rows
+from clientpulse.operators.trailing import DEFAULT_INTERVAL, trailing_rows
 from clientpulse.plans import frames, logs, trailing
 from clientpulse.session import use_utc
 from clientpulse.sources import tables
 
-# --- trailing interval before the newest stamp --------------------------------------------
+# --- trailing interval before `stop` (by default the newest stamp) -------------------------
 
 
-def device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_totals(spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     """Android, iPhone and iPad posts in the 15 minutes before the newest stamp."""
     typed = typed_device_log(spark, data_dir)
-    return trailing.device_totals(typed, default_stop(typed))
+    return trailing.device_totals(typed, chosen_stop(typed, stop), interval)
 
 
-def devices_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def devices_in_use(spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     """Posts of every client in the 15 minutes before the newest stamp."""
     typed = typed_device_log(spark, data_dir)
-    return trailing.devices_in_use(typed, default_stop(typed))
+    return trailing.devices_in_use(typed, chosen_stop(typed, stop), interval)
 
 
-def top_languages_for_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_languages_for_device(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL, device: str = ANDROID, k: int = 10, match: str = "contains"
+) -> DataFrame:
     """The ten leading languages of the Android client (substring match) in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
-    return trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
+    return trailing.top_languages_for_device(typed, device, chosen_stop(typed, stop), interval, k, match)
 
 
-def top_languages_suffix2(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_languages_suffix2(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL, device: str = ANDROID, k: int = 10, match: str = "contains"
+) -> DataFrame:
     """As top_languages_for_device, with the language read as the key's last two characters."""
     typed = typed_lang_log(spark, data_dir, lang_mode="suffix2")
-    return trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
+    return trailing.top_languages_for_device(typed, device, chosen_stop(typed, stop), interval, k, match)
 
 
-def leaderboard_with_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_with_language_names(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL, device: str = ANDROID, k: int = 10, match: str = "contains"
+) -> DataFrame:
     """The Android top-ten languages labelled with display names."""
     typed = typed_lang_log(spark, data_dir)
-    board = trailing.top_languages_for_device(typed, ANDROID, default_stop(typed))
-    names = broadcast_if_small(tables.lang_names(spark, data_dir))
+    board = trailing.top_languages_for_device(typed, device, chosen_stop(typed, stop), interval, k, match)
+    names = tables.lang_names(spark, data_dir)
     return trailing.leaderboard_with_language_names(board, names)
 
 
-def language_totals_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_totals_all_devices(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """Posts per language over all clients in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
-    return trailing.language_totals_all_devices(typed, default_stop(typed))
+    return trailing.language_totals_all_devices(typed, chosen_stop(typed, stop), interval)
 
 
-def language_mix_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_mix_per_device(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """Per tracked client, each language's posts and share in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
-    return trailing.language_mix_per_device(typed, default_stop(typed))
+    return trailing.language_mix_per_device(typed, chosen_stop(typed, stop), interval)
 
 
-def ios_android_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def ios_android_share(spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     """iOS and Android posts and shares in the trailing 15 minutes."""
     typed = typed_device_log(spark, data_dir)
-    return trailing.ios_android_share(typed, default_stop(typed))
+    return trailing.ios_android_share(typed, chosen_stop(typed, stop), interval)
 
 
-def top_languages_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_languages_per_platform(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """The ten leading languages of iOS and of Android posts in the trailing 15 minutes."""
     typed = typed_lang_log(spark, data_dir)
-    return trailing.top_languages_per_platform(typed, default_stop(typed))
+    return trailing.top_languages_per_platform(typed, chosen_stop(typed, stop), interval)
 
 
-def leading_language_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+def leading_language_per_platform(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """The language with most iOS posts and the one with most Android posts."""
     typed = typed_lang_log(spark, data_dir)
-    return trailing.leading_language_per_platform(typed, default_stop(typed))
+    return trailing.leading_language_per_platform(typed, chosen_stop(typed, stop), interval)
 
 
-def trailing_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_window_counts(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """Device-count rows stamped in the 15 minutes before the newest stamp (pruned read)."""
     typed = typed_device_log(spark, data_dir)
-    return trailing_rows(typed, default_stop(typed)).select("device", "n", "calc_time", "day", "hour")
+    return trailing_rows(typed, chosen_stop(typed, stop), interval).select("device", "n", "calc_time", "day", "hour")
 
 
 # --- sliding frames over the whole log, 30 s apart -----------------------------------------
@@ -93,10 +108,10 @@ def device_trend_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.device_trend_frames(typed, *default_grid(typed))
 
 
-def recent_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_device_history(spark: SparkSession, data_dir: str, stop=None) -> DataFrame:
     """The last ten trailing totals of Android, iPhone and iPad, zero where none."""
     typed = typed_device_log(spark, data_dir)
-    return frames.recent_device_history(typed, default_stop(typed))
+    return frames.recent_device_history(typed, chosen_stop(typed, stop))
 
 
 def language_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +186,9 @@ def reconcile_lang_and_device_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 
-def device_growth_between_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_growth_between_windows(
+    spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
     """Per client: trailing 15-minute posts against the 15 minutes before."""
     typed = typed_device_log(spark, data_dir)
-    return trailing.device_growth_between_windows(typed, default_stop(typed))
+    return trailing.device_growth_between_windows(typed, chosen_stop(typed, stop), interval)

@@ -101,8 +101,8 @@ def rate_limited_intake(spark: SparkSession, data_dir: str, max_records: int = D
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
-    """The ingest cut off after every second batch (after the write, before the commit)
-    and restarted from its checkpoint until the topic is drained."""
+    """The ingest cut off three times (after a batch's write, before its commit) and each time
+    restarted from its checkpoint; the last run drains the topic."""
     use_utc(spark)
     folder = run_folder(spark, "resume_ingest_after_stop")
     spool_topic(tables.topic_records(spark, data_dir), f"{folder}/topic", max_records)

@@ -2,7 +2,8 @@
 
 A record is a post when its value is one JSON object whose top-level `id` and `createdAt`
 are JSON integers within 64 bits and whose top-level `source` is a string; `text` and
-`lang` must be strings, null or absent. Everything else is rejected with a reason.
+`lang` must be strings, null or absent. Creation times outside the years 1 to 9999 have no
+day to be stored under. Everything else is rejected with a reason.
 
 The value is parsed once with `from_json`, keeping only the five top-level fields as
 VARIANT so their JSON types can be checked exactly (a string "123" is not an integer, a
@@ -18,12 +19,20 @@ from clientpulse.functions.labels import clean_client_label
 from clientpulse.functions.times import day_of, hour_of, stamp_from_millis
 
 _CORRUPT = "_corrupt_record"
+# The value is parsed as the first field of an object that goes on with the value's length: the
+# parser stops at the end of one object, so text after it would go unseen otherwise.
 MESSAGE_FIELDS = (
-    f"id VARIANT, createdAt VARIANT, source VARIANT, text VARIANT, lang VARIANT, {_CORRUPT} STRING"
+    "m STRUCT<id: VARIANT, createdAt: VARIANT, source: VARIANT, text: VARIANT, lang: VARIANT>, "
+    f"length BIGINT, {_CORRUPT} STRING"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-# The parsed message (internal) and the rejection reason (part of `parse_records` output).
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+# Epoch milliseconds of the first and last instant of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+# The parsed message (internal; null unless the value is one whole object) and the rejection
+# reason (part of `parse_records` output).
 _M = "_msg"
 _REASON = "reason"
 
@@ -44,12 +53,14 @@ def _reason(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(F.trim(value) == "", F.lit("empty value"))
-        .when(m.isNull() | F.col(f"{_M}.{_CORRUPT}").isNotNull(),
+        .when(m.isNull(),
               F.when(starts_object, F.lit("malformed JSON")).otherwise(F.lit("not a JSON object")))
         .when(id_t.isNull() | (id_t == "VOID"), F.lit("missing id"))
         .when(id_t != "BIGINT", F.lit("id is not a 64-bit integer"))
         .when(ca_t.isNull() | (ca_t == "VOID"), F.lit("missing createdAt"))
         .when(ca_t != "BIGINT", F.lit("createdAt is not a 64-bit integer"))
+        .when(~F.variant_get(F.col(f"{_M}.createdAt"), "$", "bigint").between(FIRST_MS, LAST_MS),
+              F.lit("createdAt is outside the years 1 to 9999"))
         .when(src_t.isNull() | (src_t == "VOID"), F.lit("missing source"))
         .when(src_t != "STRING", F.lit("source is not a string"))
         .when(text_t.isNotNull() & ~text_t.isin("STRING", "VOID"), F.lit("text is not a string"))
@@ -67,9 +78,10 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     # The parse is emitted by a one-row generator: filters on what is derived from it
     # (such as `reason IS NULL`) then stay above it, and each value is parsed once
     # instead of once per reference.
-    parsed = records.select(
-        *records.columns, F.inline(F.array(F.struct(F.from_json(value, MESSAGE_FIELDS, _JSON_OPTIONS).alias(_M))))
-    )
+    wrapped = F.concat(F.lit('{"m":'), value, F.lit(',"length":'), F.length(value), F.lit("}"))
+    parsed = records.select(*records.columns, F.inline(F.array(F.struct(F.from_json(wrapped, MESSAGE_FIELDS, _JSON_OPTIONS).alias("_w")))))
+    whole = F.col(f"_w.{_CORRUPT}").isNull() & (F.col("_w.length") == F.length(value))
+    parsed = parsed.select(*records.columns, F.when(whole, F.col("_w.m")).alias(_M))
     # The JSON type of each field, behind a second one-row generator for the same reason:
     # the validity filter and the field extraction then read the types, not recompute them.
     types = F.struct(*[F.schema_of_variant(F.col(f"{_M}.{f}")).alias(f"_t_{f}") for f in _FIELDS])
@@ -88,12 +100,8 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
         get("source", "string").alias("raw_source"),
         get("text", "string").alias("text"),
         get("lang", "string").alias("lang"),
-        # The top-level source of any whole JSON object whose source is a string, valid or not
-        # (a cut-off message may be partly parsed; its fields are not used).
-        F.when(
-            F.col(f"{_M}.{_CORRUPT}").isNull() & (_type("source") == "STRING"),
-            F.variant_get(F.col(f"{_M}.source"), "$", "string"),
-        ).alias("any_source"),
+        # The top-level source of any whole JSON object whose source is a string, valid or not.
+        F.when(_type("source") == "STRING", F.variant_get(F.col(f"{_M}.source"), "$", "string")).alias("any_source"),
     )
 
 

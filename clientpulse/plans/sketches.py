@@ -53,13 +53,15 @@ def sampled_device_share(records: DataFrame, fraction: float = 0.01, seed: int =
     """Per device, from a Bernoulli sample of topic records: sampled posts, the estimated
     total (sample / fraction) and the share of sampled posts.
 
-    Records are sampled before decoding, so only the kept fraction is parsed. The number
+    A record is kept by a hash of its place in the topic, so a seed names the same records however the
+    input is split, and only the kept fraction is parsed. The number
     of kept valid records is counted first (one number back to the driver) and divides
     each device's count, so no step gathers the per-device rows in one task.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "kafka_partition", "kafka_offset")
+    sample = records.where(F.pmod(place, F.lit(1 << 53)) < F.lit(fraction * (1 << 53)))
     posts = posts_from_parsed(parse_records(sample))
     kept = posts.count()
     per = posts.groupBy("device").agg(F.count(F.lit(1)).alias("sample_posts"))

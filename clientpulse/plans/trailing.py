@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientpulse.functions.platforms import TRACKED_DEVICES, platform_of
 from clientpulse.functions.times import epoch_seconds, seconds_literal
-from clientpulse.operators.ranking import top_k, top_k_per_group
+from clientpulse.operators.ranking import rank_order, top_k, top_k_per_group
 from clientpulse.operators.trailing import DEFAULT_INTERVAL, trailing_rows
 from clientpulse.plans.reference_sql import (
     DC_STOP_CTE,
@@ -25,14 +25,15 @@ MATCH_MODES = ("contains", "exact")
 
 
 def device_totals(typed: DataFrame, stop, interval: int = DEFAULT_INTERVAL, devices=TRACKED_DEVICES) -> DataFrame:
-    """Posts per tracked client (exact names) in the interval: device, n."""
+    """Posts per tracked client (exact names) in the interval, most posts first: device, n."""
     rows = trailing_rows(typed, stop, interval).where(F.col("device").isin(*devices))
-    return rows.groupBy("device").agg(F.sum("n").alias("n"))
+    return rows.groupBy("device").agg(F.sum("n").alias("n")).orderBy(*rank_order("device"))
 
 
 def devices_in_use(typed: DataFrame, stop, interval: int = DEFAULT_INTERVAL) -> DataFrame:
-    """Posts per client, every client, in the interval: device, n."""
-    return trailing_rows(typed, stop, interval).groupBy("device").agg(F.sum("n").alias("n"))
+    """Posts per client, every client, in the interval, most posts first: device, n."""
+    totals = trailing_rows(typed, stop, interval).groupBy("device").agg(F.sum("n").alias("n"))
+    return totals.orderBy(*rank_order("device"))
 
 
 def _matching(typed_lang: DataFrame, device: str, match: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Recovery drill: run the ingest in short sessions that are cut off, then resumed.
 
-Each session processes a few micro-batches and is then stopped the hard way: right
+A few sessions process some micro-batches each and are then stopped the hard way: right
 after a batch's tables are written and before Spark commits the batch. The next session
 restarts from the same checkpoint, replays the uncommitted batch (rewriting the same
-partitions) and goes on. The drill ends when a session drains the topic; the tables
+partitions) and goes on. The last session drains the topic; the tables
 must then equal those of one uninterrupted run.
 """
 
@@ -24,15 +24,14 @@ def run_with_interruptions(
     make_records: Callable[[], DataFrame],
     tables: IngestTables,
     batches_per_session: int = 2,
-    max_sessions: int = 1000,
+    interruptions: int = 3,
 ) -> int:
-    """Run sessions until the topic is drained; return how many sessions were interrupted.
+    """Cut off up to `interruptions` sessions, then run to the end; return how many were cut off.
 
     `make_records` builds a fresh streaming DataFrame of topic records for each session
     (a file topic read one file per trigger, or Kafka with a per-trigger cap).
     """
-    interrupted = 0
-    for _ in range(max_sessions):
+    for interrupted in range(interruptions):
         done_in_session: list[int] = []
 
         def cut_off(batch_id: int) -> None:
@@ -46,5 +45,5 @@ def run_with_interruptions(
         except Exception as e:  # the query surfaces the interruption wrapped in its own error
             if "session cut off" not in str(e):
                 raise
-            interrupted += 1
-    raise RuntimeError("the topic was not drained within the session limit")
+    run_available_now(make_records(), tables)
+    return interruptions

@@ -31,10 +31,9 @@ def merge_summaries(summary: DataFrame, counts: DataFrame, key: str, counters: i
     """Misra-Gries merge of (key, c) summaries, pruned to at most `counters` keys.
 
     The cut is the (counters+1)-th largest merged count, found with a bounded top-k and
-    returned to the driver as one number; `merged` is small (summary plus one batch's
-    distinct keys) and cached for the two passes.
+    returned to the driver as one number.
     """
-    merged = summary.unionByName(counts).groupBy(key).agg(F.sum("c").alias("c")).cache()
+    merged = summary.unionByName(counts).groupBy(key).agg(F.sum("c").alias("c"))
     row = merged.orderBy(F.col("c").desc()).offset(counters).limit(1).first()
     cut = int(row["c"]) if row is not None else 0
     return merged.select(key, (F.col("c") - F.lit(cut)).alias("c")).where(F.col("c") > 0)

@@ -31,7 +31,6 @@ from clientpulse.operators.decode import parse_records, posts_from_parsed, rejec
 from clientpulse.sources.archive import archive_rows
 from clientpulse.sources.count_logs import stored_device_rows, stored_lang_rows
 from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
-from clientpulse.sources.tables import spread_small_input
 
 BATCH_COLUMN = "batch"
 BATCH_TIME = "_batch_time"
@@ -83,15 +82,9 @@ class IngestTables:
         return f"{self.root}/_checkpoint"
 
 
-# Up to this many decoded records, a micro-batch writes each table from one task: no
-# rebalancing shuffle, and one file per day/hour folder. Larger batches rebalance by
-# day and hour so a hot hour is split over several writers.
-SINGLE_WRITER_ROWS = 20_000
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", single_writer: bool = False) -> None:
-    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-    out = out.coalesce(1) if single_writer else out.hint("rebalance", "day", "hour")
+def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    # Rebalancing gives small batches one file per folder, and splits a hot hour over several writers.
+    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).hint("rebalance", "day", "hour")
     w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour", BATCH_COLUMN)
     if fmt == "csv":
         w.options(**CSV_OPTIONS).csv(path)
@@ -108,35 +101,34 @@ def write_ingest_batch(
     """Decode one micro-batch of topic records and write every enabled table."""
     # Cache only what the tables read: the decoded fields, and the raw value of rejected
     # records only (the raw JSON is most of a record's bytes).
-    parsed = parse_records(spread_small_input(batch)).select(
+    parsed = parse_records(batch).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "reason", "id", "created_ms", "raw_source", "text", "lang",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         *([BATCH_TIME] if BATCH_TIME in batch.columns else []),
     ).persist()
     try:
-        one = parsed.count() <= SINGLE_WRITER_ROWS  # also fills the cache every table reads
         batch_time = (BATCH_TIME,) if tables.time_basis == "batch" else ()
         posts = posts_from_parsed(parsed, keep=("kafka_ts", *batch_time))
         bucket_time = {"event": "created_at", "arrival": "kafka_ts"}.get(tables.time_basis)
         if tables.archive:
-            _write_batch(archive_rows(posts), tables.archive_path, batch_id, single_writer=one)
+            _write_batch(archive_rows(posts), tables.archive_path, batch_id)
         if tables.device_counts:
             counts = _counts(posts, ("device",), bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_device_rows(counts)
-            _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format, one)
+            _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format)
         if tables.device_lang_counts:
             counts = _counts(posts, ("device", "lang"), bucket_time)
             if tables.counts_format == "csv":
                 counts = stored_lang_rows(counts)
-            _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format, one)
+            _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format)
         if tables.rejects:
             rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
             rejects = rejects.select(
                 "kafka_partition", "kafka_offset", "value", "reason",
                 day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"),
             )
-            _write_batch(rejects, tables.rejects_path, batch_id, single_writer=one)
+            _write_batch(rejects, tables.rejects_path, batch_id)
     finally:
         parsed.unpersist()
     if after_write is not None:

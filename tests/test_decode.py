@@ -33,6 +33,12 @@ BAD = [
     '{"id": 1, "createdAt": 1, "source": "web", "text": 5}',
     '{"id": 1, "createdAt": 1, "source": "web", "lang": ["en"]}',
     '{"delete": {"status": {"id": 1}}}',
+    GOOD + " xyz",
+    GOOD + GOOD,
+    GOOD.replace('"', "'"),
+    '{"id": 1, "createdAt": NaN, "source": "web"}',
+    '{"id": 1, "createdAt": 9223372036854775807, "source": "web"}',
+    '{"id": 1, "createdAt": 1704153599000000, "source": "web"}',
 ]
 
 

@@ -101,3 +101,10 @@ def test_platform(spark):
     names = ["Twitter for iPhone", "Twitter for iPad", "Twitter for Android", "Twitter for Android Tablets", "web"]
     got = [r.p for r in one_col(spark, names).select(platform_of("x").alias("p")).collect()]
     assert got == ["iOS", "iOS", "Android", None, None]
+
+
+def test_labels_with_bare_quotes_and_impossible_characters(spark):
+    # Made-up labels: a quote that opens no attribute value, and a number beyond all characters.
+    labels = ["<a title=Bob's>Name</a>", "Bot &#99999999; x", "<a href='x>y' title=\"a>b\">It's</a>"]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    assert [r[0] for r in df.select(clean_client_label("label")).collect()] == ["Name", "Bot &#99999999; x", "It's"]

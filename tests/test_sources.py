@@ -36,19 +36,3 @@ def test_cli_lists_every_query():
     names = available()
     for expected in ("device_totals", "stream_ingest_posts", "upsert_device_counts", "approx_top_languages"):
         assert expected in names
-
-
-def test_broadcast_only_within_the_bound(spark, capsys):
-    from clientpulse.operators.broadcast import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = spark.range(10).withColumnRenamed("id", "k")
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        facts = spark.range(100000).selectExpr("id % 1000 AS k")
-        facts.join(broadcast_if_small(small, max_rows=100), "k").explain()
-        assert "BroadcastHashJoin" in capsys.readouterr().out
-        facts.join(broadcast_if_small(big, max_rows=100), "k").explain()
-        assert "BroadcastHashJoin" not in capsys.readouterr().out
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from clientpulse.jobs import analysis
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s, summed_counts
 from clientpulse.operators.decode import decode_messages
 from clientpulse.sources import tables
@@ -74,6 +75,25 @@ def test_crash_after_write_then_resume_equals_clean_run(spark, scratch_dir):
         multiset(read_device_lang_counts_table(spark, clean), lcols)
 
 
+def test_analyses_read_what_the_ingest_wrote(spark, scratch_dir):
+    t = IngestTables(os.path.join(scratch_dir, "out"))
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    posts = decode_messages(tables.topic_records(spark, data_dir(SMALL)))
+    stop = "2024-03-10 00:30:00"
+    near = device_counts_30s(posts).where("calc_time between timestamp'2024-03-10 00:20:00' and timestamp'2024-03-10 00:30:00'")
+    expected = {r.device: r.n for r in near.groupBy("device").agg(F.sum("n").alias("n")).collect()}
+    found = analysis.devices_in_use(spark, t.root, stop=stop, interval=600).collect()
+    assert {r.device: r.n for r in found} == expected and [r.n for r in found] == sorted(expected.values(), reverse=True)
+    top = analysis.top_languages_for_device(spark, t.root, stop=stop, interval=86400, device="Twitter for iPhone", k=1, match="exact")
+    assert top.first().lang == "en"
+
+
+def test_restarts_do_not_grow_with_the_batches(spark, scratch_dir):
+    topic = spooled(spark, scratch_dir, 60)
+    t = IngestTables(os.path.join(scratch_dir, "out"), archive=False, device_lang_counts=False, rejects=False)
+    assert run_with_interruptions(lambda: read_topic_stream(spark, topic, max_files_per_trigger=1), t, interruptions=1) == 1
+
+
 def test_late_post_goes_to_its_creation_hour(spark, scratch_dir):
     # Made-up records: the second post was created at 10:00:05 but arrives at 11:10, in a later file.
     msg = '{{"id": {i}, "createdAt": {ms}, "source": "web", "lang": "en", "text": "t"}}'
