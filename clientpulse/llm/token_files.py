@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientpulse.llm.arrow_text import bounded_slices, file_encoder, list_array
-from clientpulse.llm.tables import stored
+from clientpulse.llm.tables import small_arrow_batches, stored
 
 MAX_BITS = 20
 CHECKPOINT_TOKENS = 1024
@@ -167,7 +167,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     kind = tokens.schema["id"].dataType.simpleString()
     schema = f"row long, ids array<{kind}>, n_tokens array<long>, payload binary, checkpoints array<long>"
-    tokens.mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
+    with small_arrow_batches(docs.sparkSession):
+        tokens.mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
