@@ -32,8 +32,12 @@ def hourly_post_volume_from_archive(archive: DataFrame) -> DataFrame:
 
 
 def new_devices_per_hour(archive: DataFrame) -> DataFrame:
-    """Per (day, hour): how many sources have their earliest post in that hour."""
-    first = archive.groupBy("source").agg(F.min(F.struct("created_ms", "day", "hour")).alias("f"))
+    """Per (day, hour): how many sources have their earliest post in that hour.
+
+    The archive is first reduced to one number per source and hour, so only few rows reach the aggregate of structs.
+    """
+    hours = archive.groupBy("source", "day", "hour").agg(F.min("created_ms").alias("created_ms"))
+    first = hours.groupBy("source").agg(F.min(F.struct("created_ms", "day", "hour")).alias("f"))
     return first.groupBy(F.col("f.day").alias("day"), F.col("f.hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("new_devices")
     )
@@ -51,7 +55,7 @@ def dedupe_archive_by_id(archive: DataFrame) -> DataFrame:
     """One row per id: copies, whether all copies are equal, and the values of one copy.
 
     All copies are equal exactly when the smallest and the largest row (as structs) are
-    equal, so the check is part of the same hash aggregate as the count.
+    equal, so the check needs no pass of its own.
     """
     row = F.struct(*ARCHIVE_COLUMNS)
     per = archive.groupBy("id").agg(

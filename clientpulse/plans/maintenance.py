@@ -1,7 +1,7 @@
 """Table maintenance: typed conversion, compaction, backfills and merges.
 
-Every operation here rewrites whole day/hour partitions at most, never a whole table,
-and is safe to run again: a rerun leaves the same table.
+Backfills and merges rewrite only the day/hour partitions that they change; compaction
+rewrites the table. All are safe to run again: a rerun leaves the same table.
 """
 
 from __future__ import annotations
@@ -45,10 +45,12 @@ def compact_partitions(spark: SparkSession, path: str, schema: str, fmt: str = "
     Rows are rebalanced by their partition values: adaptive execution gives each small
     partition one writer (one file) and splits a large one into files of the advisory
     size, so a hot hour never lands in a single task. The new copy is written beside
-    the table and checked (same row count) before the folders are swapped, so readers
-    see either the old or the complete new table. The old files are kept in the
-    returned folder; removing them is left to the caller.
+    the table and checked (same row count) before the folders are swapped by two renames;
+    for the moment between them there is no table. Files that writers added after the
+    copy began are appended to the new table. The old files are kept in the returned
+    folder; removing them is left to the caller.
     """
+    in_table = lambda file: "/".join(file.split("/")[-3:])  # day=.../hour=.../name
     table = read_partitioned(spark, path, schema, fmt)
     staging = f"{path.rstrip('/')}.compacting-{uuid.uuid4().hex}"
     write_partitioned(table, staging, fmt, mode="errorifexists", rebalance=True)
@@ -57,6 +59,10 @@ def compact_partitions(spark: SparkSession, path: str, schema: str, fmt: str = "
     replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"
     rename_path(spark, path, replaced)
     rename_path(spark, staging, path)
+    copied = set(map(in_table, table.inputFiles()))
+    late = [f for f in read_partitioned(spark, replaced, schema, fmt).inputFiles() if in_table(f) not in copied]
+    if late:
+        write_partitioned(read_partitioned(spark, late, schema, fmt, base_path=replaced), path, fmt)
     return replaced
 
 
@@ -83,29 +89,38 @@ def _hours(lo_s: int, hi_s: int) -> list[tuple[str, str]]:
     return out
 
 
+def _replace_partitions(spark: SparkSession, staged: str, table_path: str) -> None:
+    """Put the staged day/hour partitions in the place of the table's; doing it again changes nothing."""
+    rows = read_partitioned(spark, staged, TYPED_COUNTS_SCHEMA).hint("rebalance", "day", "hour")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table_path)
+
+
 def backfill_counts(spark: SparkSession, archive: DataFrame, table_path: str, from_ts, to_ts, work_dir: str) -> DataFrame:
     """Replace the counts of posts created in [from_ts, to_ts) in a typed count table.
 
     Buckets of the range are stamped (from_ts, to_ts], which touches the hours from
     `from_ts` to `to_ts`. For those partitions only, rows of other buckets are kept and
     the range's rows are replaced; other partitions are not touched. The new partition
-    contents are staged first, so the overwrite never reads what it replaces.
+    contents are staged first, so the overwrite never reads what it replaces. A touched
+    hour that has no rows any more becomes an empty partition.
     Returns the rebuilt rows read back from the table.
     """
     lo, hi = epoch_seconds(from_ts), epoch_seconds(to_ts)
     rebuilt = rebuild_counts_from_archive(archive, lo, hi).select("calc_time", "device", "n", "day", "hour")
     in_range = (F.col("calc_time") > seconds_literal(lo)) & (F.col("calc_time") <= seconds_literal(hi))
     touched = F.struct("day", "hour").isin([F.struct(F.lit(d), F.lit(h)) for d, h in _hours(lo, hi)])
-    content = rebuilt
+    content, before = rebuilt, None
     if path_exists(spark, table_path):
-        kept = read_partitioned(spark, table_path, TYPED_COUNTS_SCHEMA).where(touched & ~in_range)
-        content = content.unionByName(kept)
+        before = read_partitioned(spark, table_path, TYPED_COUNTS_SCHEMA).where(touched)
+        content = content.unionByName(before.where(~in_range))
     staged = f"{work_dir}/backfill-{uuid.uuid4().hex}"
     write_partitioned(content, staged, mode="errorifexists")
-    staged_df = read_partitioned(spark, staged, TYPED_COUNTS_SCHEMA)
-    staged_df.hint("rebalance", "day", "hour").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day", "hour").parquet(table_path)
+    hours = read_partitioned(spark, staged, TYPED_COUNTS_SCHEMA).select("day", "hour")
+    emptied = before.select("day", "hour").subtract(hours).collect() if before is not None else []
+    _replace_partitions(spark, staged, table_path)
+    for day, hour in emptied:
+        no_rows = spark.createDataFrame([], "calc_time TIMESTAMP, device STRING, n BIGINT")
+        no_rows.write.mode("overwrite").parquet(f"{table_path}/day={day}/hour={hour}")
     return read_partitioned(spark, table_path, TYPED_COUNTS_SCHEMA).where(touched & in_range)
 
 
@@ -115,14 +130,27 @@ def backfill_counts(spark: SparkSession, archive: DataFrame, table_path: str, fr
 def merge_device_counts(spark: SparkSession, table_path: str, new_counts: DataFrame, batch_id: str, work_dir: str) -> bool:
     """Add new 30 s counts into a typed count table, keyed by (calc_time, device).
 
-    Only the day/hour partitions that receive new counts are rewritten. A batch id is
-    recorded in `<table>/_merged_batches` after its merge; merging the same id again does
-    nothing. Returns whether the batch was merged now.
+    Only the day/hour partitions that receive new counts are rewritten. Their new content
+    is staged under `work_dir`, which must outlast a crash, and noted in
+    `<table>_planned_merges`; the batch id is recorded in `<table>_merged_batches` once the
+    content is in place. A merge that stopped in between is finished before anything else,
+    so each batch counts once. Returns whether the batch was merged now.
     """
-    log_path = f"{table_path.rstrip('/')}_merged_batches"
-    if path_exists(spark, log_path):
-        if spark.read.parquet(log_path).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
-            return False
+    plans, done = (f"{table_path.rstrip('/')}_{log}" for log in ("planned_merges", "merged_batches"))
+
+    def finish(batch: str, staged: str) -> None:
+        _replace_partitions(spark, staged, table_path)
+        spark.createDataFrame([(batch,)], "batch_id STRING").write.mode("append").parquet(done)
+
+    merged = spark.read.parquet(done) if path_exists(spark, done) else spark.createDataFrame([], "batch_id STRING")
+    if path_exists(spark, plans):
+        stopped = spark.read.parquet(plans).join(merged, "batch_id", "left_anti").select("batch_id", "staged").collect()
+        for batch, staged in stopped:
+            finish(batch, staged)
+        if batch_id in [batch for batch, _ in stopped]:
+            return True
+    if not merged.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+        return False
     new = new_counts.groupBy("calc_time", "device").agg(F.sum("n").alias("n"))
     new = new.select("calc_time", "device", "n", day_of("calc_time").alias("day"), hour_of("calc_time").alias("hour"))
     if path_exists(spark, table_path):
@@ -134,10 +162,8 @@ def merge_device_counts(spark: SparkSession, table_path: str, new_counts: DataFr
         both = new
     staged = f"{work_dir}/merge-{uuid.uuid4().hex}"
     write_partitioned(both.select("calc_time", "device", "n", "day", "hour"), staged, mode="errorifexists")
-    read_partitioned(spark, staged, TYPED_COUNTS_SCHEMA).hint("rebalance", "day", "hour").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table_path)
-    spark.createDataFrame([(batch_id,)], "batch_id STRING").write.mode("append").parquet(log_path)
+    spark.createDataFrame([(batch_id, staged)], "batch_id STRING, staged STRING").write.mode("append").parquet(plans)
+    finish(batch_id, staged)
     return True
 
 

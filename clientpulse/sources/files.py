@@ -57,14 +57,18 @@ def write_partitioned(
         w.parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def read_partitioned(
+    spark: SparkSession, path: str | list[str], schema: str, fmt: str = "parquet", base_path: str | None = None
+) -> DataFrame:
     """Read a partitioned table with a declared schema (partition columns included, so
-    `hour=08` stays the string `08`)."""
+    `hour=08` stays the string `08`), or some of its files, given the table as `base_path`."""
     _check(fmt)
     r = spark.read.schema(schema)
+    if base_path:
+        r = r.option("basePath", base_path)
     if fmt == "csv":
         return r.options(**CSV_READ_OPTIONS).csv(path)
-    return r.parquet(path)
+    return r.parquet(*([path] if isinstance(path, str) else path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

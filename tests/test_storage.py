@@ -6,6 +6,7 @@ import glob
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientpulse.plans import maintenance
@@ -118,3 +119,50 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_partition(spark, scratch_
         assert len(glob.glob(os.path.join(hour_dir, "*.csv"))) == 1
     back = read_partitioned(spark, path, schema, "csv")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_compaction_keeps_files_added_meanwhile(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "log")
+    schema = "key STRING, value STRING, calculateTime STRING, day STRING, hour STRING"
+    row = lambda key: spark.createDataFrame([(key, "1", "2024/03/10 08:00:30", "20240310", "08")], schema)
+    write_partitioned(row("early"), path, "csv")
+    rename, moved = maintenance.rename_path, []
+
+    def append_then_rename(spark, src, dst):
+        if not moved:
+            write_partitioned(row("late"), path, "csv")
+        moved.append(src)
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(maintenance, "rename_path", append_then_rename)
+    maintenance.compact_partitions(spark, path, schema, "csv")
+    assert sorted(r.key for r in read_partitioned(spark, path, schema, "csv").collect()) == ["early", "late"]
+
+
+def test_backfill_clears_an_hour_without_posts(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "counts")
+    gone, other = datetime(2024, 3, 10, 8, 30, 0), datetime(2024, 3, 10, 11, 0, 30)
+    maintenance.merge_device_counts(spark, table, _counts(spark, [(gone, "a", 99), (other, "z", 1)]), "old", scratch_dir)
+    archive = posts(spark).withColumnRenamed("device", "source").limit(0)
+    rebuilt = maintenance.backfill_counts(spark, archive, table, "2024-03-10 08:00:00", "2024-03-10 09:00:00", scratch_dir)
+    assert rebuilt.collect() == []
+    assert [r.device for r in read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).collect()] == ["z"]
+
+
+def test_merge_stopped_before_its_record_counts_once(spark, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "counts")
+    t = datetime(2024, 3, 10, 8, 0, 30)
+    maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 2)]), "base", scratch_dir)
+    replace = maintenance._replace_partitions
+
+    def replace_then_stop(*args):
+        replace(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance, "_replace_partitions", replace_then_stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 1)]), "b1", scratch_dir)
+    assert maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 5)]), "b2", scratch_dir)
+    assert not maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 1)]), "b1", scratch_dir)
+    assert [r.n for r in read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).collect()] == [8]
