@@ -155,9 +155,9 @@ def merge_device_counts(spark: SparkSession, table_path: str, new_counts: DataFr
     new = new.select("calc_time", "device", "n", day_of("calc_time").alias("day"), hour_of("calc_time").alias("hour"))
     if path_exists(spark, table_path):
         old = read_partitioned(spark, table_path, TYPED_COUNTS_SCHEMA)
-        parts = new.select("day", "hour").distinct()
-        old_touched = old.join(parts, ["day", "hour"], "left_semi")
-        both = old_touched.unionByName(new).groupBy("calc_time", "device", "day", "hour").agg(F.sum("n").alias("n"))
+        # Literal hours, of which a batch has few, let the scan skip all other partitions.
+        hours = [F.struct(F.lit(day), F.lit(hour)) for day, hour in new.select("day", "hour").distinct().collect()]
+        both = old.where(F.struct("day", "hour").isin(hours)).unionByName(new).groupBy("calc_time", "device", "day", "hour").agg(F.sum("n").alias("n"))
     else:
         both = new
     staged = f"{work_dir}/merge-{uuid.uuid4().hex}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from clientpulse.jobs import streaming
-from clientpulse.sources.topic import kafka_options
+from clientpulse.sources.topic import from_kafka_columns, kafka_options
 from tests.conftest import data_dir
 
 
@@ -36,3 +38,12 @@ def test_cli_lists_every_query():
     names = available()
     for expected in ("device_totals", "stream_ingest_posts", "upsert_device_counts", "approx_top_languages"):
         assert expected in names
+
+
+def test_kafka_columns_become_topic_records(spark):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    at = datetime(2024, 3, 10, 8, 0, 30)
+    rows = [(None, '{"text": "é"}'.encode(), "posts", 2, 7, at, 0), (b"k", None, "posts", 0, 8, at, 0)]
+    records = from_kafka_columns(spark.createDataFrame(rows, schema))
+    assert records.columns == ["value", "topic", "kafka_partition", "kafka_offset", "kafka_ts"]
+    assert [tuple(r) for r in records.collect()] == [('{"text": "é"}', "posts", 2, 7, at), (None, "posts", 0, 8, at)]

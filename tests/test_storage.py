@@ -63,6 +63,7 @@ def test_merge_counts_once_per_batch(spark, scratch_dir):
     assert maintenance.merge_device_counts(spark, table, base, "base", scratch_dir)
     assert maintenance.merge_device_counts(spark, table, new, "b1", scratch_dir)
     assert not maintenance.merge_device_counts(spark, table, new, "b1", scratch_dir)
+    assert maintenance.merge_device_counts(spark, table, new.limit(0), "empty", scratch_dir)
     got = {(r.calc_time, r.device): r.n for r in read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).collect()}
     assert got == {(t1, "a"): 3, (t1, "c"): 4, (t2, "b"): 5}
 
@@ -166,3 +167,14 @@ def test_merge_stopped_before_its_record_counts_once(spark, scratch_dir, monkeyp
     assert maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 5)]), "b2", scratch_dir)
     assert not maintenance.merge_device_counts(spark, table, _counts(spark, [(t, "a", 1)]), "b1", scratch_dir)
     assert [r.n for r in read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).collect()] == [8]
+
+
+def test_merge_reads_only_the_hours_it_changes(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "counts")
+    changed, untouched = datetime(2024, 3, 10, 8, 0, 30), datetime(2024, 3, 10, 9, 0, 30)
+    maintenance.merge_device_counts(spark, table, _counts(spark, [(changed, "a", 2), (untouched, "b", 5)]), "base", scratch_dir)
+    with open(os.path.join(table, "day=20240310", "hour=09", "part-unreadable.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    assert maintenance.merge_device_counts(spark, table, _counts(spark, [(changed, "a", 1)]), "b1", scratch_dir)
+    rows = read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).where("hour = '08'").collect()
+    assert [r.n for r in rows] == [3]
