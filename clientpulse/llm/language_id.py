@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Bound of the labelled sample: passages per language, characters of each, and bytes of a dictionary.
 SAMPLE_PASSAGES, PASSAGE_CHARACTERS, DICTIONARY_BYTES = 600, 500, 100_000
-#: Sizes closer than this share of the second smallest are too close to tell.
-MIN_MARGIN = 0.002
+#: Sizes closer than this share of the second smallest are too close to tell. It lies just below the margins of texts
+#: in a learned language; texts in a language that was left out of the dictionaries are mostly closer.
+MIN_MARGIN = 0.02
 _BLOCK = 1 << 14
 _not_letters = re.compile(r"[\W\d_]+")
 

@@ -69,6 +69,18 @@ def test_languages_of_held_out_texts(spark):
     assert table.select(identify_language(F.col("text"), {})["lang"].alias("lang")).where("lang <> 'und'").count() == 0
 
 
+def test_texts_of_an_unlearned_language_are_rejected(spark):
+    random.seed(12)
+    # Three made-up languages of the same letters; the last one has no dictionary.
+    words = {lang: ["".join(random.choices("etaoinshr", k=random.randint(2, 8))) for _ in range(300)] for lang in ("aa", "bb", "cc")}
+    made = [(i, " ".join(random.choices(words[lang], k=150)), lang) for i in range(200) for lang in words]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    dictionaries = language_dictionaries(table.where("doc_id < 100 and lang <> 'cc'"))
+    found = table.where("doc_id >= 100").select("lang", identify_language(F.col("text"), dictionaries)["rejected"].alias("rejected"))
+    rejected = {r.lang: r.n for r in found.groupBy("lang").agg(F.count_if("rejected").alias("n")).collect()}
+    assert rejected["aa"] + rejected["bb"] == 0 and rejected["cc"] >= 80
+
+
 def test_scores_beat_single_words_on_held_out_texts(spark, docs, no_docs, texts):
     random.seed(8)
     follow = {w: random.choices("abcdefghij", k=2) for w in "abcdefghij"}
