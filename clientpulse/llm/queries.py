@@ -95,6 +95,6 @@ def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_copies_of_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct line of the documents, with its copies and its class of lines up to two edits apart."""
+    """Every distinct line of the documents, with its copies and its class of lines up to two characters, or one word in twenty, apart."""
     found = near_duplicate_lines(read_table(spark, tables, "documents"), max_edits=2)
     return found.select("line_id", F.sha2("line", 256).alias("line_sha256"), F.col("first_id").alias("doc_id"), "copies", "links", "class_id")

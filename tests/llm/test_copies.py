@@ -94,3 +94,34 @@ def test_near_lines(spark, no_docs):
     expected = classes(texts, lambda a, b: (a, b) in near)
     assert {r.line_id: (r.links, r.class_id) for r in found} == {a: (sum((a, b) in near for b in texts), expected[a]) for a in texts}
     assert max(r.copies for r in found) == 120 and near_duplicate_lines(no_docs).count() == 0
+
+
+def word_distance(a: list[str], b: list[str]) -> int:
+    row = [*range(len(b) + 1)]
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_long_lines_may_differ_by_more(spark):
+    random.seed(5)
+    # Made-up lines of 15 to 130 words, and of signs without spaces, each with copies in which some words are changed.
+    words, signs = ["".join(random.choices("etaoinshr", k=random.randint(3, 9))) for _ in range(500)], [chr(0x4E00 + i) for i in range(500)]
+    lines = {}
+    for kind, sep in ((words, " "), (signs, "")):
+        for _ in range(12):
+            line = random.choices(kind, k=random.randint(15, 130))
+            for _ in range(6):
+                copy = [*line]
+                for _ in range(random.randint(0, len(line) // 15)):
+                    at = random.randrange(len(copy))
+                    copy[at : at + random.randint(0, 1)] = random.choices(kind, k=random.randint(0, 1))
+                lines[sep.join(copy)] = copy
+    found = near_duplicate_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
+    pairs = spark.createDataFrame([(a, b) for a in lines for b in lines if a != b and abs(len(a) - len(b)) <= 2], "a string, b string")
+    near = {(r.a, r.b) for r in pairs.where("levenshtein(a, b) <= 2").collect()}
+    near |= {(a, b) for a, x in lines.items() for b, y in lines.items() if a != b and word_distance(x, y) <= min(len(x), len(y)) // 20}
+    assert {r.line: r.links for r in found} == {a: sum((a, b) in near for b in lines) for a in lines}
+    assert sum(r.links > 0 for r in found) > 60
