@@ -23,16 +23,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return docs.where(~found["rejected"])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number `row` each, as ids can be missing or repeated."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each text stays, whatever the case of A-Z: the one of the largest id."""
-    copies = exact_duplicates(docs, keep="largest").where("not kept")
-    return docs.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    keyed = docs.select("text", F.struct("doc_id", "row").alias("key"))
+    copies = exact_duplicates(keyed, keep="largest", id_col="key").where("id.row <> keep_id.row")
+    return docs.join(copies.select("id.row"), "row", "left_anti").drop("row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies stays: the one of the smallest id."""
-    copies = near_duplicates(docs, shingle_words=4, max_distance=4).where("id <> component_id")
-    return docs.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    keyed = docs.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row").alias("key"))
+    copies = near_duplicates(keyed, shingle_words=4, max_distance=4, id_col="key").where("id.row <> component_id.row")
+    return docs.join(copies.select("id.row"), "row", "left_anti").drop("row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -11,6 +12,7 @@ from clientpulse.llm.components import connected_components
 from clientpulse.llm.exact_dedup import exact_duplicates
 from clientpulse.llm.line_dedup import near_duplicate_lines, within_edits
 from clientpulse.llm.simhash import near_duplicates
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 
 
 def ascii_lower(text: str) -> str:
@@ -125,3 +127,14 @@ def test_long_lines_may_differ_by_more(spark):
     near |= {(a, b) for a, x in lines.items() for b, y in lines.items() if a != b and word_distance(x, y) <= min(len(x), len(y)) // 20}
     assert {r.line: r.links for r in found} == {a: sum((a, b) in near for b in lines) for a in lines}
     assert sum(r.links > 0 for r in found) > 60
+
+
+@pytest.mark.parametrize("stage, kept_id", [(drop_exact_copies, 7), (drop_near_copies, 5)])
+def test_copies_are_dropped_by_row(spark, stage, kept_id):
+    random.seed(9)
+    # Made-up texts; ids are missing or repeated.
+    lone, copied, unique = (" ".join("".join(random.choices("etaoinshr", k=6)) for _ in range(60)) for _ in range(3))
+    held = [(None, lone), (None, lone), (None, copied), (5, copied), (5, copied), (7, copied), (7, unique), (5, None)]
+    found = stage(spark, spark.createDataFrame(held, "doc_id long, text string"), "")
+    assert found.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, lone), (kept_id, copied), (7, unique), (5, None)], key=str)
