@@ -85,16 +85,17 @@ def test_banded_distance_equals_the_full_one(spark):
 
 def test_near_lines(spark, no_docs):
     random.seed(3)
-    lines = ["".join(random.choices("abcdefgh", k=random.randint(12, 50))) for _ in range(30)]
+    lines = ["".join(random.choices("abcdefgh", k=n)) for n in [*range(3, 15), *random.choices(range(12, 51), k=30)]]
     held = [(i, "\n".join(edited(random.choice(lines), 3) for _ in range(3)) + "\n \nok") for i in range(120)] + [(None, None), (500, "")]
     found = near_duplicate_lines(spark.createDataFrame(held, "doc_id long, text string")).collect()
     texts = {r.line_id: r.line for r in found}
     assert sorted(texts.values()) == sorted({x.strip() for _, t in held for x in (t or "").split("\n")} - {""})
     pairs = spark.createDataFrame([(a, b, texts[a], texts[b]) for a in texts for b in texts if a != b], "a long, b long, x string, y string")
-    pairs = pairs.where("length(x) >= 12 and length(y) >= 12 and levenshtein(x, y) <= 2")
+    pairs = pairs.where("levenshtein(x, y) <= least(2, length(x) div 6, length(y) div 6)")
     near = {(r.a, r.b) for r in pairs.select("a", "b").collect()}
     expected = classes(texts, lambda a, b: (a, b) in near)
     assert {r.line_id: (r.links, r.class_id) for r in found} == {a: (sum((a, b) in near for b in texts), expected[a]) for a in texts}
+    assert any(r.links and len(r.line) < 12 for r in found)
     assert max(r.copies for r in found) == 120 and near_duplicate_lines(no_docs).count() == 0
 
 
@@ -123,7 +124,7 @@ def test_long_lines_may_differ_by_more(spark):
                 lines[sep.join(copy)] = copy
     found = near_duplicate_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
     pairs = spark.createDataFrame([(a, b) for a in lines for b in lines if a != b and abs(len(a) - len(b)) <= 2], "a string, b string")
-    near = {(r.a, r.b) for r in pairs.where("levenshtein(a, b) <= 2").collect()}
+    near = {(r.a, r.b) for r in pairs.where("levenshtein(a, b) <= least(2, length(a) div 6, length(b) div 6)").collect()}
     near |= {(a, b) for a, x in lines.items() for b, y in lines.items() if a != b and word_distance(x, y) <= min(len(x), len(y)) // 20}
     assert {r.line: r.links for r in found} == {a: sum((a, b) in near for b in lines) for a in lines}
     assert sum(r.links > 0 for r in found) > 60
