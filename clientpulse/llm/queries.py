@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientpulse.llm.byte_bpe import decode_documents, encode_documents
+from clientpulse.llm.collocations import mine_collocations
 from clientpulse.llm.exact_dedup import exact_duplicates
 from clientpulse.llm.language_id import identify_language, language_dictionaries
 from clientpulse.llm.line_dedup import near_duplicate_lines
 from clientpulse.llm.lm_scoring import score_documents
 from clientpulse.llm.packing import Capacity, document_pieces, pack_best_fit
+from clientpulse.llm.quality import judge_quality
 from clientpulse.llm.simhash import near_duplicates
 from clientpulse.llm.tables import read_table
 from clientpulse.llm.token_counts import count_tokens
@@ -98,3 +100,15 @@ def near_copies_of_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct line of the documents, with its copies and its class of lines up to two characters, or one word in twenty, apart."""
     found = near_duplicate_lines(read_table(spark, tables, "documents"), max_edits=2)
     return found.select("line_id", F.sha2("line", 256).alias("line_sha256"), F.col("first_id").alias("doc_id"), "copies", "links", "class_id")
+
+
+def phrases_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of each language."""
+    return mine_collocations(read_table(spark, tables, "documents"), min_count=30, k=2000)
+
+
+def quality_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the counts that the quality rules use, and whether it stays."""
+    judged = judge_quality(read_table(spark, tables, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(F.col("id").alias("doc_id"), *counts, "base_failed", "kept", "distance")
