@@ -6,6 +6,7 @@
     python -m clientpulse ingest --kafka b1:9092,b2:9092 --topic social_posts --out /data/posts
     python -m clientpulse ingest --topic-dir /data/topic_dump --out /data/posts --available-now
     python -m clientpulse compact /data/logs/device_counts --format csv
+    python -m clientpulse compact-ingest /data/posts
 
 Queries are the public functions of `clientpulse.jobs.*` that take (spark, tables_folder).
 `ingest` runs the streaming ingest (archive, 30 s device and device-language counts,
@@ -78,12 +79,29 @@ def compact(argv) -> None:
     print(f"compacted {a.table}; the previous files are kept in {old}")
 
 
+def compact_ingest(argv) -> None:
+    p = argparse.ArgumentParser(prog="python -m clientpulse compact-ingest")
+    p.add_argument("root", help="root folder of the tables of an ingest, which may be running")
+    p.add_argument("--counts-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--master", default=None)
+    a = p.parse_args(argv)
+    from clientpulse.session import build_session, use_utc
+    from clientpulse.streaming.compaction import compact_closed_days
+    from clientpulse.streaming.ingest import IngestTables
+
+    spark = build_session(a.master)
+    use_utc(spark)
+    for table, days in compact_closed_days(spark, IngestTables(a.root, counts_format=a.counts_format)).items():
+        print(f"{table}: merged {', '.join(days)}")
+
+
 def main(argv=None) -> None:
     import sys
 
     args = sys.argv[1:] if argv is None else argv
-    if args and args[0] in ("ingest", "compact"):
-        (ingest if args[0] == "ingest" else compact)(args[1:])
+    commands = {"ingest": ingest, "compact": compact, "compact-ingest": compact_ingest}
+    if args and args[0] in commands:
+        commands[args[0]](args[1:])
         return
     p = argparse.ArgumentParser(prog="python -m clientpulse", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -81,11 +81,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The session's Hadoop file system, and the path for it: the DataFrame API has no calls for single files."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder (atomic on HDFS and local file systems), through the session's
-    Hadoop file system, which the DataFrame API has no call for."""
-    jvm = spark.sparkContext._jvm
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Rename a file or folder (atomic on HDFS and local file systems)."""
+    (fs, s), (_, d) = _file_system(spark, src), _file_system(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted, without hidden ones; none if there is no such folder."""
+    fs, p = _file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in names if name[0] not in "._")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, p = _file_system(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    fs, p = _file_system(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -20,17 +20,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clientpulse.functions.keys import lang_key
-from clientpulse.functions.times import day_of, hour_of, parse_stamp
+from clientpulse.functions.keys import lang_key, split_lang_key
+from clientpulse.functions.times import bucket_end, day_of, hour_of, parse_stamp
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s
 from clientpulse.operators.decode import parse_records, posts_from_parsed, rejects_from_parsed
 from clientpulse.sources.archive import archive_rows
 from clientpulse.sources.count_logs import stored_device_rows, stored_lang_rows
 from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
+from clientpulse.sources.versions import TableVersions
 
 BATCH_COLUMN = "batch"
 BATCH_TIME = "_batch_time"
@@ -92,6 +93,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
         w.parquet(path)
 
 
+def _folders(day: Column, hour: Column) -> Column:
+    """All `day=.../hour=...` folders of a table's rows, as Spark names them."""
+    part = lambda value: F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.collect_set(F.concat(F.lit("day="), part(day), F.lit("/hour="), part(hour)))
+
+
+def _note_batch(parsed: DataFrame, posts: DataFrame, batch_id: int, tables: IngestTables, bucket_time: str | None) -> None:
+    """List the folders that a batch wrote, which makes it visible in all tables at once."""
+    versions = TableVersions(parsed.sparkSession, tables.root)
+    if batch_id > 0 and not versions.exist():
+        return  # an ingest that began before versions were kept goes on without them
+    stamp = bucket_end(bucket_time) if bucket_time else F.col(BATCH_TIME)
+    found = posts.agg(_folders(F.col("day"), F.col("hour")).alias("archive"), _folders(day_of(stamp), hour_of(stamp)).alias("counts")).first()
+    rejected = parsed.where(F.col("reason").isNotNull()).agg(_folders(day_of("kafka_ts"), hour_of("kafka_ts"))).first()[0]
+    folders = {"archive": found["archive"], "device_counts": found["counts"], "device_lang_counts": found["counts"], "rejects": rejected}
+    versions.note_batch(batch_id, {table: sorted(names) for table, names in folders.items() if getattr(tables, table)})
+
+
 def write_ingest_batch(
     batch: DataFrame,
     batch_id: int,
@@ -129,6 +148,7 @@ def write_ingest_batch(
                 day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"),
             )
             _write_batch(rejects, tables.rejects_path, batch_id)
+        _note_batch(parsed, posts, batch_id, tables, bucket_time)
     finally:
         parsed.unpersist()
     if after_write is not None:
@@ -172,29 +192,65 @@ def run_available_now(records: DataFrame, tables: IngestTables,
 # --- reading the written tables ------------------------------------------------------------
 
 
-def _read(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def _read(spark: SparkSession, tables: IngestTables, table: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    versions, path = TableVersions(spark, tables.root), f"{tables.root}/{table}"
+    if versions.exist():
+        return versions.read(versions.newest().folders(table), schema, fmt)
     r = spark.read.schema(f"{schema}, day STRING, hour STRING, {BATCH_COLUMN} BIGINT")
     df = r.options(**CSV_READ_OPTIONS).csv(path) if fmt == "csv" else r.parquet(path)
     return df.drop(BATCH_COLUMN)
 
 
+#: Stored columns of each table, apart from `day` and `hour`.
+STORED = {
+    "archive": "id BIGINT, created_ms BIGINT, text STRING, source STRING, lang STRING",
+    "device_counts": "calc_time TIMESTAMP, device STRING, n BIGINT",
+    "device_lang_counts": "calc_time TIMESTAMP, device STRING, lang STRING, key STRING, n BIGINT",
+    "rejects": "kafka_partition INT, kafka_offset BIGINT, value STRING, reason STRING",
+}
+STORED_CSV = "key STRING, value BIGINT, calculateTime STRING"
+
+
+def stored_schema(tables: IngestTables, table: str) -> tuple[str, str]:
+    """Columns and file format of a table."""
+    as_csv = tables.counts_format == "csv" and table in ("device_counts", "device_lang_counts")
+    return (STORED_CSV, "csv") if as_csv else (STORED[table], "parquet")
+
+
 def read_archive_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    return _read(spark, tables.archive_path, "id BIGINT, created_ms BIGINT, text STRING, source STRING, lang STRING")
+    return _read(spark, tables, "archive", STORED["archive"])
 
 
 def read_device_counts_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Stored device counts: calc_time, device, n, day, hour (one row per stored row)."""
+    raw = _read(spark, tables, "device_counts", *stored_schema(tables, "device_counts"))
     if tables.counts_format == "csv":
-        raw = _read(spark, tables.device_counts_path, "key STRING, value BIGINT, calculateTime STRING", "csv")
         return raw.select(parse_stamp("calculateTime").alias("calc_time"), F.col("key").alias("device"),
                           F.col("value").alias("n"), "day", "hour")
-    return _read(spark, tables.device_counts_path, "calc_time TIMESTAMP, device STRING, n BIGINT")
+    return raw
 
 
 def read_device_lang_counts_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    return _read(spark, tables.device_lang_counts_path,
-                 "calc_time TIMESTAMP, device STRING, lang STRING, key STRING, n BIGINT")
+    """Stored device-language counts: calc_time, device, lang, key, n, day, hour (one row per stored row)."""
+    raw = _read(spark, tables, "device_lang_counts", *stored_schema(tables, "device_lang_counts"))
+    if tables.counts_format == "csv":
+        device, lang = split_lang_key("key")
+        return raw.select(parse_stamp("calculateTime").alias("calc_time"), device.alias("device"), lang.alias("lang"), "key",
+                          F.col("value").alias("n"), "day", "hour")
+    return raw
 
 
 def read_rejects_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    return _read(spark, tables.rejects_path, "kafka_partition INT, kafka_offset BIGINT, value STRING, reason STRING")
+    return _read(spark, tables, "rejects", STORED["rejects"])
+
+
+def table_contents(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Posts per table, day, hour, client and language, as the three tables hold them: to compare one ingest with another."""
+    parts = [
+        ("archive", read_archive_table(spark, tables).withColumnRenamed("source", "device"), F.count(F.lit(1))),
+        ("device_counts", read_device_counts_table(spark, tables).withColumn("lang", F.lit(None).cast("string")), F.sum("n")),
+        ("device_lang_counts", read_device_lang_counts_table(spark, tables), F.sum("n")),
+    ]
+    keys = ("day", "hour", "device", "lang")
+    summed = [rows.groupBy(*keys).agg(posts.alias("posts")).select(F.lit(name).alias("table_name"), *keys, "posts") for name, rows, posts in parts]
+    return summed[0].unionAll(summed[1]).unionAll(summed[2])
