@@ -6,7 +6,7 @@ from datetime import datetime
 
 from clientpulse.jobs import topic
 from clientpulse.operators.counting import device_counts_30s
-from clientpulse.operators.decode import decode_messages, reject_bad_messages
+from clientpulse.operators.decode import decode_messages, parse_records, reject_bad_messages
 from tests.conftest import data_dir
 
 # A made-up message: nested user fields that must not win over the top-level ones.
@@ -35,6 +35,10 @@ BAD = [
     '{"delete": {"status": {"id": 1}}}',
     GOOD + " xyz",
     GOOD + GOOD,
+    GOOD + ', "x": 1',
+    GOOD + ', {"x": 1}',
+    GOOD + "]",
+    f"[{GOOD}]",
     GOOD.replace('"', "'"),
     '{"id": 1, "createdAt": NaN, "source": "web"}',
     '{"id": 1, "createdAt": 9223372036854775807, "source": "web"}',
@@ -84,3 +88,29 @@ def test_labels_differing_in_markup_clean_alike(spark):
     labels = topic.clean_client_labels(spark, data_dir("sf0.01"))
     per_device = labels.groupBy("device").count().where("count > 1").count()
     assert per_device > 0
+
+
+def test_white_space_around_a_message(spark):
+    assert decode_messages(records(spark, [f"\n\t {GOOD} \r\n"])).count() == 1
+
+
+def test_dates_as_text(spark):
+    # Made-up dates: the first three exist and are written as expected, though the third has the wrong weekday.
+    dates = {
+        "Sat Mar 09 21:05:00 +0000 2024": 1710018300000, "Thu Feb 29 00:00:00 +0000 2024": 1709164800000,
+        "Mon Mar 09 21:05:00 +0000 2024": 1710018300000, "Fri Feb 30 00:00:00 +0000 2024": None, "Sat Mar 9 21:05:00 +0000 2024": None,
+        "sat Mar 09 21:05:00 +0000 2024": None, "Sat Mar 09 21:05:60 +0000 2024": None, "Sat Mar 09 24:00:00 +0000 2024": None,
+        "Sat Mar 09 21:05:00 +0100 2024": None, " Sat Mar 09 21:05:00 +0000 2024": None, "Sat Mar 09 21:05:00 +0000 2024\\n": None,
+    }
+    made = records(spark, [f'{{"id": 1, "createdAt": "{date}", "source": "web"}}' for date in dates])
+    found = parse_records(made, date_texts=True).orderBy("kafka_offset").collect()
+    assert [r["created_ms"] for r in found] == list(dates.values())
+    assert parse_records(made).where("reason is null").isEmpty()
+
+
+def test_user_ids(spark):
+    # Made-up users.
+    users = {'{"id": 884211930077412865, "lang": "x"}': 884211930077412865, '{"id": "5"}': None, '{"id": 1.0}': None, "5": None,
+             "null": None, "[]": None, '{"id": 9223372036854775808}': None, '{"id": -3, "user": {"id": 4}}': -3}
+    made = records(spark, [f'{{"id": 1, "createdAt": 5, "source": "web", "user": {user}}}' for user in users])
+    assert [r["user_id"] for r in parse_records(made, users=True).orderBy("kafka_offset").collect()] == list(users.values())

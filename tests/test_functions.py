@@ -108,3 +108,10 @@ def test_labels_with_bare_quotes_and_impossible_characters(spark):
     labels = ["<a title=Bob's>Name</a>", "Bot &#99999999; x", "<a href='x>y' title=\"a>b\">It's</a>"]
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     assert [r[0] for r in df.select(clean_client_label("label")).collect()] == ["Name", "Bot &#99999999; x", "It's"]
+
+
+def test_labels_with_wide_spaces_and_later_entities(spark):
+    cases = {"a\u2003\u3000 b": "a b", "a&emsp;b&#x3000;": "a b", "&lbrack;x&rsqb;": "[x]", "&amp;lbrack;": "&lbrack;", "&nosuch; &bne;": "&nosuch; =\u20e5",
+             "&apos;&amp;apos;": "\'&apos;", "x\x85y": "x y"}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    assert {r.s: r.d for r in df.select("s", clean_client_label("s").alias("d")).collect()} == cases
