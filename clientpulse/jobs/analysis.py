@@ -8,7 +8,7 @@ from clientpulse.functions.platforms import ANDROID
 from clientpulse.jobs.common import chosen_stop, default_grid, typed_device_log, typed_lang_log
 from clientpulse.operators import typed as typed_ops
 from clientpulse.operators.trailing import DEFAULT_INTERVAL, trailing_rows
-from clientpulse.plans import frames, logs, trailing
+from clientpulse.plans import batch_log, frames, logs, trailing
 from clientpulse.session import use_utc
 from clientpulse.sources import tables
 
@@ -186,6 +186,12 @@ def reconcile_lang_and_device_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 
+def count_log_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long after each bucket's end its count rows were written."""
+    use_utc(spark)
+    return batch_log.write_delay(batch_log.typed_batch_counts(tables.read_table(spark, data_dir, tables.BATCH_COUNTS)))
+
+
 def device_growth_between_windows(
     spark: SparkSession, data_dir: str, stop=None, interval: int = DEFAULT_INTERVAL
 ) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from clientpulse.jobs.common import typed_device_log
 from clientpulse.operators import decode
-from clientpulse.operators.counting import device_counts_30s
+from clientpulse.operators.counting import BUCKET_SECONDS, device_counts_30s
 from clientpulse.operators.typed import typed_device_lang_counts
 from clientpulse.plans import archive as archive_plans
+from clientpulse.plans import batch_log, maintenance
 from clientpulse.plans import logs as log_plans
-from clientpulse.plans import maintenance
 from clientpulse.session import run_folder, use_utc
 from clientpulse.sources import tables
 from clientpulse.sources.archive import read_archive, write_archive
@@ -97,13 +97,14 @@ def dedupe_archive_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive_hour_span(archive: DataFrame) -> tuple[int, int]:
     row = archive.agg(F.min("created_ms").alias("lo"), F.max("created_ms").alias("hi")).first()
-    lo_s, hi_s = (row["lo"] or 0) // 1000, (row["hi"] or 0) // 1000
+    # Counts are stamped with the end of their bucket, which can lie in the next hour.
+    lo_s, hi_s = ((ms or 0) // 1000 // BUCKET_SECONDS * BUCKET_SECONDS + BUCKET_SECONDS for ms in (row["lo"], row["hi"]))
     return lo_s - lo_s % 3600, hi_s - hi_s % 3600 + 3600
 
 
 def backfill_counts_from_archive(spark: SparkSession, data_dir: str, from_ts=None, to_ts=None) -> DataFrame:
-    """30 s device counts rebuilt from the archive for whole hours [from_ts, to_ts)
-    (default: every hour the archive covers), replacing only those partitions."""
+    """30 s device counts stamped in the whole hours [from_ts, to_ts), rebuilt from the archive
+    (default: the hours of all its posts), replacing only those partitions."""
     use_utc(spark)
     archive = tables.archive(spark, data_dir)
     if from_ts is None or to_ts is None:
@@ -155,3 +156,12 @@ def upsert_posts_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def device_counts_without_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30 s device counts of a log with batches written more than once, each batch counted once; written by day and hour, read back."""
+    use_utc(spark)
+    path = f"{run_folder(spark, 'device_counts_without_rewrites')}/device_counts"
+    typed = batch_log.typed_batch_counts(tables.read_table(spark, data_dir, tables.BATCH_COUNTS))
+    write_partitioned(batch_log.counts_without_rewrites(typed), path)
+    return read_partitioned(spark, path, maintenance.TYPED_COUNTS_SCHEMA)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from clientpulse.functions.times import day_of, hour_of
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s, summed_counts
 from clientpulse.operators.decode import decode_messages
+from clientpulse.operators.trailing import DEFAULT_INTERVAL
+from clientpulse.plans.trailing import usage_report
 from clientpulse.session import run_folder, use_utc
 from clientpulse.sources import tables
 from clientpulse.sources.topic import read_topic_stream, spool_topic
-from clientpulse.streaming import heavy_hitters, running
+from clientpulse.streaming import heavy_hitters, recovery, running
 from clientpulse.streaming.drill import run_with_interruptions
 from clientpulse.streaming.ingest import (
     IngestTables,
@@ -87,7 +89,27 @@ def switchable_sinks(spark: SparkSession, data_dir: str, archive: bool = True, d
     written = parts[0]
     for p in parts[1:]:
         written = written.unionByName(p)
-    return flags.join(written, "table_name", "left").select("table_name", "written", F.col("posts").cast("bigint"))
+    return flags.join(written, "table_name", "left").select(
+        "table_name", "written", F.when(F.col("written"), F.coalesce("posts", F.lit(0))).cast("bigint").alias("posts")
+    )
+
+
+def usage_report_from_ingest(spark: SparkSession, data_dir: str, stop="2024-03-10 00:00:00", interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """The ingest over the whole topic, then clients, platforms and their languages in an interval, from the count tables it wrote."""
+    t = _ingest(spark, data_dir, "usage_report_from_ingest")
+    return usage_report(read_device_counts_table(spark, t), read_device_lang_counts_table(spark, t), stop, interval)
+
+
+def recover_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest over the whole topic, then its quarantine gone through for posts whose creation time came as text.
+
+    The second time there is nothing left to recover. Returns the recovered posts.
+    """
+    t = _ingest(spark, data_dir, "recover_rejected_posts")
+    recovery.recover_dated_posts(spark, t)
+    recovery.recover_dated_posts(spark, t)
+    found = recovery.read_recovered(spark, t)
+    return found.select("kafka_partition", "kafka_offset", "id", "created_ms", "text", "device", "lang", "day", "hour")
 
 
 def rate_limited_intake(spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:

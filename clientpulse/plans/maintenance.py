@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientpulse.functions.times import day_of, epoch_seconds, hour_of, seconds_literal, utc_datetime
-from clientpulse.operators.counting import device_counts_30s
+from clientpulse.operators.counting import BUCKET_SECONDS, device_counts_30s
 from clientpulse.plans.reference_sql import PARSED_TOPIC_CTE, POSTS_CTE, TYPED_DEVICE_COUNTS_CTE
 from clientpulse.sources.files import (
     path_exists,
@@ -70,8 +70,9 @@ def compact_partitions(spark: SparkSession, path: str, schema: str, fmt: str = "
 
 
 def rebuild_counts_from_archive(archive: DataFrame, from_ts, to_ts) -> DataFrame:
-    """30 s device counts of archived posts created in [from_ts, to_ts)."""
-    lo, hi = epoch_seconds(from_ts), epoch_seconds(to_ts)
+    """30 s device counts stamped in [from_ts, to_ts), from the archived posts of these buckets."""
+    # A bucket is stamped with its end, so its posts were created up to 30 s earlier.
+    lo, hi = epoch_seconds(from_ts) - BUCKET_SECONDS, epoch_seconds(to_ts) - BUCKET_SECONDS
     lo_day, hi_day = utc_datetime(lo).strftime("%Y%m%d"), utc_datetime(hi).strftime("%Y%m%d")
     rows = archive.where(F.col("day").between(lo_day, hi_day)).where(
         (F.col("created_ms") >= F.lit(lo * 1000)) & (F.col("created_ms") < F.lit(hi * 1000))
@@ -82,8 +83,7 @@ def rebuild_counts_from_archive(archive: DataFrame, from_ts, to_ts) -> DataFrame
 
 def _hours(lo_s: int, hi_s: int) -> list[tuple[str, str]]:
     out, t = [], utc_datetime(lo_s).replace(minute=0, second=0)
-    end = utc_datetime(hi_s)
-    while t <= end:
+    while t < utc_datetime(hi_s):
         out.append((t.strftime("%Y%m%d"), t.strftime("%H")))
         t += timedelta(hours=1)
     return out
@@ -96,18 +96,16 @@ def _replace_partitions(spark: SparkSession, staged: str, table_path: str) -> No
 
 
 def backfill_counts(spark: SparkSession, archive: DataFrame, table_path: str, from_ts, to_ts, work_dir: str) -> DataFrame:
-    """Replace the counts of posts created in [from_ts, to_ts) in a typed count table.
+    """Replace the counts stamped in [from_ts, to_ts) (multiples of 30 s) in a typed count table.
 
-    Buckets of the range are stamped (from_ts, to_ts], which touches the hours from
-    `from_ts` to `to_ts`. For those partitions only, rows of other buckets are kept and
-    the range's rows are replaced; other partitions are not touched. The new partition
+    Only the partitions of these hours are touched; in them, rows stamped outside the range are kept. The new partition
     contents are staged first, so the overwrite never reads what it replaces. A touched
     hour that has no rows any more becomes an empty partition.
     Returns the rebuilt rows read back from the table.
     """
     lo, hi = epoch_seconds(from_ts), epoch_seconds(to_ts)
     rebuilt = rebuild_counts_from_archive(archive, lo, hi).select("calc_time", "device", "n", "day", "hour")
-    in_range = (F.col("calc_time") > seconds_literal(lo)) & (F.col("calc_time") <= seconds_literal(hi))
+    in_range = (F.col("calc_time") >= seconds_literal(lo)) & (F.col("calc_time") < seconds_literal(hi))
     touched = F.struct("day", "hour").isin([F.struct(F.lit(d), F.lit(h)) for d, h in _hours(lo, hi)])
     content, before = rebuilt, None
     if path_exists(spark, table_path):

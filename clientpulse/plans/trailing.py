@@ -20,6 +20,7 @@ from clientpulse.plans.reference_sql import (
     TYPED_DEVICE_COUNTS_CTE,
     TYPED_DEVICE_LANG_COUNTS_CTE,
 )
+from clientpulse.plans.users import by_question
 
 MATCH_MODES = ("contains", "exact")
 
@@ -57,6 +58,21 @@ def top_languages_for_device(
     return top_k(totals, "lang", k).select(F.col("rank").cast("int"), "lang", "n")
 
 
+def usage_report(device_counts: DataFrame, lang_counts: DataFrame, stop, interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """Clients, platforms, and languages on each platform in the interval: question, name, rank, n, share.
+
+    Clients and platforms come from the device counts, languages from the device-language counts.
+    """
+    devices = trailing_rows(device_counts, stop, interval).groupBy("device").agg(F.sum("n").alias("n"))
+    langs = trailing_rows(lang_counts, stop, interval).groupBy("device", "lang").agg(F.sum("n").alias("n"))
+    of_devices = by_question(devices.withColumn("lang", F.lit(None).cast("string")), "n").where(F.col("question").isin("device", "platform"))
+    of_langs = by_question(langs, "n").where(F.col("question").endswith("_language"))
+    totals = of_devices.unionAll(of_langs).groupBy("question", "name").agg(F.sum("n").alias("n"))
+    ranked = F.row_number().over(Window.partitionBy("question").orderBy(*rank_order("name")))
+    share = F.try_divide("n", F.sum("n").over(Window.partitionBy("question")))
+    return totals.select("question", "name", ranked.alias("rank"), "n", share.alias("share"))
+
+
 def leaderboard_with_language_names(leaderboard: DataFrame, names: DataFrame) -> DataFrame:
     """Each ranked language with its display name (the code itself when unknown): rank, lang, lang_name, n."""
     named = leaderboard.join(names.select("lang", F.col("lang_name").alias("_name")), "lang", "left")

@@ -13,6 +13,7 @@ ARCHIVE = "post_archive"
 DEVICE_COUNTS = "device_counts"
 DEVICE_LANG_COUNTS = "device_lang_counts"
 LANG_NAMES = "lang_names"
+BATCH_COUNTS = "batch_device_counts"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from clientpulse.sources.files import write_partitioned
 from clientpulse.sources.versions import PARTS, TableVersions, is_part
-from clientpulse.streaming.ingest import IngestTables, stored_schema
+from clientpulse.streaming.ingest import IngestTables, final_folders, last_committed, stored_schema
 
 #: Merged parts of one day; beyond them, late posts lead to the day being merged as a whole.
 MOST_PARTS = 8
@@ -31,15 +31,15 @@ def _to_merge(folders: list[str]) -> list[str]:
 def compact_closed_days(spark: SparkSession, tables: IngestTables) -> dict[str, list[str]]:
     """Merge the files of all closed days in each table of an ingest; returns the days merged per table.
 
-    The newest batch waits for the next run, as the ingest may be replaying it. Merged files stay in place for
+    A batch that Spark has not committed yet waits for the next run, as the ingest may write it again. Merged files stay in place for
     reads that began earlier; `TableVersions.replaced` lists them for clearing up.
     """
     versions = TableVersions(spark, tables.root)
-    version, merged = versions.newest(), {}
+    version, committed, merged = versions.newest(), last_committed(spark, tables), {}
     for table, days in version.tables.items():
         dated = sorted(day for day in days if day.isdigit())
         for day in dated[:-1]:
-            if folders := _to_merge([f for f in days[day] if not f.endswith(f"/batch={version.through}")]):
+            if folders := _to_merge(final_folders(days[day], committed)):
                 merged.setdefault(table, {})[day] = folders
     for table, days in merged.items():
         schema, fmt = stored_schema(tables, table)

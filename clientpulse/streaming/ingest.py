@@ -30,7 +30,7 @@ from clientpulse.operators.counting import device_counts_30s, device_lang_counts
 from clientpulse.operators.decode import parse_records, posts_from_parsed, rejects_from_parsed
 from clientpulse.sources.archive import archive_rows
 from clientpulse.sources.count_logs import stored_device_rows, stored_lang_rows
-from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
+from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, list_names
 from clientpulse.sources.versions import TableVersions
 
 BATCH_COLUMN = "batch"
@@ -62,6 +62,11 @@ class IngestTables:
     # "batch": one stamp per micro-batch, the batch's processing time in whole seconds.
     time_basis: str = "event"
 
+    @property
+    def bucket_time(self) -> str | None:
+        """The column whose 30 s buckets are counted, or None for one stamp per batch."""
+        return {"event": "created_at", "arrival": "kafka_ts"}.get(self.time_basis)
+
     @property
     def archive_path(self) -> str:
         return f"{self.root}/archive"
@@ -83,6 +88,20 @@ class IngestTables:
         return f"{self.root}/_checkpoint"
 
 
+def table_rows(posts: DataFrame, tables: IngestTables) -> dict[str, tuple[DataFrame, str]]:
+    """What decoded posts add to each enabled table, in its stored layout, and the table's file format."""
+    found = {}
+    if tables.archive:
+        found["archive"] = archive_rows(posts), "parquet"
+    for table, keys, as_stored in (
+        ("device_counts", ("device",), stored_device_rows), ("device_lang_counts", ("device", "lang"), stored_lang_rows),
+    ):
+        if getattr(tables, table):
+            counts = _counts(posts, keys, tables.bucket_time)
+            found[table] = (as_stored(counts) if tables.counts_format == "csv" else counts), tables.counts_format
+    return found
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     # Rebalancing gives small batches one file per folder, and splits a hot hour over several writers.
     out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).hint("rebalance", "day", "hour")
@@ -99,12 +118,12 @@ def _folders(day: Column, hour: Column) -> Column:
     return F.collect_set(F.concat(F.lit("day="), part(day), F.lit("/hour="), part(hour)))
 
 
-def _note_batch(parsed: DataFrame, posts: DataFrame, batch_id: int, tables: IngestTables, bucket_time: str | None) -> None:
+def _note_batch(parsed: DataFrame, posts: DataFrame, batch_id: int, tables: IngestTables) -> None:
     """List the folders that a batch wrote, which makes it visible in all tables at once."""
     versions = TableVersions(parsed.sparkSession, tables.root)
     if batch_id > 0 and not versions.exist():
         return  # an ingest that began before versions were kept goes on without them
-    stamp = bucket_end(bucket_time) if bucket_time else F.col(BATCH_TIME)
+    stamp = bucket_end(tables.bucket_time) if tables.bucket_time else F.col(BATCH_TIME)
     found = posts.agg(_folders(F.col("day"), F.col("hour")).alias("archive"), _folders(day_of(stamp), hour_of(stamp)).alias("counts")).first()
     rejected = parsed.where(F.col("reason").isNotNull()).agg(_folders(day_of("kafka_ts"), hour_of("kafka_ts"))).first()[0]
     folders = {"archive": found["archive"], "device_counts": found["counts"], "device_lang_counts": found["counts"], "rejects": rejected}
@@ -128,19 +147,8 @@ def write_ingest_batch(
     try:
         batch_time = (BATCH_TIME,) if tables.time_basis == "batch" else ()
         posts = posts_from_parsed(parsed, keep=("kafka_ts", *batch_time))
-        bucket_time = {"event": "created_at", "arrival": "kafka_ts"}.get(tables.time_basis)
-        if tables.archive:
-            _write_batch(archive_rows(posts), tables.archive_path, batch_id)
-        if tables.device_counts:
-            counts = _counts(posts, ("device",), bucket_time)
-            if tables.counts_format == "csv":
-                counts = stored_device_rows(counts)
-            _write_batch(counts, tables.device_counts_path, batch_id, tables.counts_format)
-        if tables.device_lang_counts:
-            counts = _counts(posts, ("device", "lang"), bucket_time)
-            if tables.counts_format == "csv":
-                counts = stored_lang_rows(counts)
-            _write_batch(counts, tables.device_lang_counts_path, batch_id, tables.counts_format)
+        for table, (rows, fmt) in table_rows(posts, tables).items():
+            _write_batch(rows, f"{tables.root}/{table}", batch_id, fmt)
         if tables.rejects:
             rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
             rejects = rejects.select(
@@ -148,7 +156,7 @@ def write_ingest_batch(
                 day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"),
             )
             _write_batch(rejects, tables.rejects_path, batch_id)
-        _note_batch(parsed, posts, batch_id, tables, bucket_time)
+        _note_batch(parsed, posts, batch_id, tables)
     finally:
         parsed.unpersist()
     if after_write is not None:
@@ -189,6 +197,17 @@ def run_available_now(records: DataFrame, tables: IngestTables,
     return q
 
 
+def last_committed(spark: SparkSession, tables: IngestTables) -> int:
+    """The newest batch that Spark will not replay any more."""
+    return max((int(name) for name in list_names(spark, f"{tables.checkpoint_path}/commits") if name.isdigit()), default=-1)
+
+
+def final_folders(folders: list[str], committed: int) -> list[str]:
+    """Those folders of a table that no replayed batch can write again."""
+    batch = lambda folder: folder.rpartition("/batch=")[2]
+    return [folder for folder in folders if "/batch=" not in folder or int(batch(folder)) <= committed]
+
+
 # --- reading the written tables ------------------------------------------------------------
 
 

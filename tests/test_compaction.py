@@ -33,7 +33,7 @@ def ids(df) -> list[int]:
 def test_late_posts_of_merged_days_still_count(spark, scratch_dir, counts_format):
     topic, t = os.path.join(scratch_dir, "topic"), IngestTables(os.path.join(scratch_dir, "out"), counts_format=counts_format)
     versions = TableVersions(spark, t.root)
-    for batch, hours in enumerate([[0, 1], [1, 3], [1, 4], [5]]):
+    for batch, hours in enumerate([[0, 1], [1, 3], [1, 4], [1, 5]]):
         add_posts(spark, topic, [10 * batch + n for n in range(len(hours))], hours)
         run_available_now(read_topic_stream(spark, topic), t)
         before = sorted(map(tuple, table_contents(spark, t).collect()), key=repr)
@@ -44,10 +44,10 @@ def test_late_posts_of_merged_days_still_count(spark, scratch_dir, counts_format
         assert ids(planned) == ids(read_archive_table(spark, t))
         number = versions.newest().number
         assert compact_closed_days(spark, t) == {} and versions.newest().number == number
-    assert ids(read_archive_table(spark, t)) == [0, 1, 10, 11, 20, 21, 30]
+    assert ids(read_archive_table(spark, t)) == [0, 1, 10, 11, 20, 21, 30, 31]
     day = versions.newest().tables["archive"]["20240309"]
     assert len(day) == 3 and all(map(is_part, day))
-    assert len([f for f in versions.replaced() if f.startswith("archive")]) == 4
+    assert len([f for f in versions.replaced() if f.startswith("archive")]) == 5
 
 
 def test_files_written_during_a_run_and_a_run_cut_off(spark, scratch_dir, monkeypatch):

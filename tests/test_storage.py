@@ -70,26 +70,22 @@ def test_merge_counts_once_per_batch(spark, scratch_dir):
 
 def test_backfill_replaces_only_its_range(spark, scratch_dir):
     table = os.path.join(scratch_dir, "counts")
-    keep_before = datetime(2024, 3, 10, 8, 0, 0)   # bucket of posts created before 08:00
-    inside = datetime(2024, 3, 10, 8, 30, 0)
-    keep_after = datetime(2024, 3, 10, 9, 0, 30)   # bucket of posts created after 09:00
-    other = datetime(2024, 3, 10, 11, 0, 30)
-    maintenance.merge_device_counts(
-        spark, table, _counts(spark, [(keep_before, "a", 7), (inside, "a", 99), (keep_after, "a", 5), (other, "z", 1)]),
-        "old", scratch_dir)
+    at = lambda hour, minute=0, second=0: datetime(2024, 3, 10, hour, minute, second)
+    # Counts stamped from 08:00:00 on are replaced, those stamped 09:00:00 are not, though their posts are from before nine.
+    stored = [(at(7, 59, 30), "a", 7), (at(8), "a", 98), (at(8, 30), "a", 99), (at(9), "a", 5), (at(11, 0, 30), "z", 1)]
+    maintenance.merge_device_counts(spark, table, _counts(spark, stored), "old", scratch_dir)
+    created = [(at(7, 59, 29), "x"), (at(7, 59, 30), "b"), (at(8, 29, 50), "a"), (at(8, 29, 50), "a"), (at(8, 59, 30), "y")]
+    ms = lambda t: int((t - datetime(1970, 1, 1)).total_seconds() * 1000)
     archive = spark.createDataFrame(
-        [(1, 1710059400000 - 10_000, "t", "a", "en", "20240310", "08"),
-         (2, 1710059400000 - 10_000, "t", "a", "en", "20240310", "08"),
-         (3, 1710061199000, "t", "b", None, "20240310", "08")],
+        [(i, ms(t), "t", source, None, "20240310", f"{t:%H}") for i, (t, source) in enumerate(created)],
         "id bigint, created_ms bigint, text string, source string, lang string, day string, hour string")
+    new = {(at(8), "b"): 1, (at(8, 30), "a"): 2}
     for _ in range(2):
         rebuilt = maintenance.backfill_counts(spark, archive, table, "2024-03-10 08:00:00", "2024-03-10 09:00:00",
                                               scratch_dir)
-        assert {(r.calc_time, r.device): r.n for r in rebuilt.collect()} == {
-            (inside, "a"): 2, (datetime(2024, 3, 10, 9, 0, 0), "b"): 1}
+        assert {(r.calc_time, r.device): r.n for r in rebuilt.collect()} == new
     got = {(r.calc_time, r.device): r.n for r in read_partitioned(spark, table, maintenance.TYPED_COUNTS_SCHEMA).collect()}
-    assert got == {(keep_before, "a"): 7, (inside, "a"): 2, (datetime(2024, 3, 10, 9, 0, 0), "b"): 1,
-                   (keep_after, "a"): 5, (other, "z"): 1}
+    assert got == new | {(t, device): n for t, device, n in (stored[0], stored[3], stored[4])}
 
 
 def test_insert_new_posts_is_repeatable(spark, scratch_dir):
