@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 #: Unicode's white space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: Characters of a word that is remembered for long.
+LONGEST_KEPT = 100
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words with a space before them, apart from signs that follow, or any other run of white space and signs. No
 #: tokenizer here joins characters across the end of such a chunk.
@@ -48,27 +50,38 @@ class WordMemo:
     """Encodes texts word by word and remembers the words, as most of a text repeats them.
 
     `encode` turns a list of distinct chunks into integers: how many each has, and all of them in order. `split`
-    cuts a text into chunks that are encoded alike wherever they stand. At most about
-    `most_words` are remembered, so memory stays bounded on any vocabulary.
+    cuts a text into chunks that are encoded alike wherever they stand. Beyond `most_words` words or `most_characters` in them,
+    those that came only once since the last time are forgotten, so memory stays bounded on any vocabulary and
+    frequent words stay known.
     """
 
     def __init__(
         self,
         encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         split: Callable[[str], list[str]] = words_with_space,
-        most_words: int = 250_000,
+        most_words: int = 500_000,
+        most_characters: int = 16_000_000,
     ):
-        self._encode, self._split, self._most = encode, split, most_words
-        self._forget()
-
-    def _forget(self) -> None:
+        self._encode, self._split, self._most, self._most_characters = encode, split, most_words, most_characters
         self._known: dict[str, int] = defaultdict(count().__next__)
-        self._lengths = self._starts = np.zeros(0, np.int64)
+        self._lengths = self._starts = self._seen = np.zeros(0, np.int64)
         self._pool = np.zeros(0, np.int32)
+        self._characters = 0
+
+    def _forget(self) -> None:
+        """Keep the words seen most often, at most half of what may be remembered, and none of excessive length."""
+        words = [*self._known]
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        often = np.flatnonzero((self._seen > 1) & (size <= LONGEST_KEPT))
+        often = np.sort(often[np.argsort(-self._seen[often], kind="stable")[: self._most // 2]])
+        self._known = defaultdict(count(len(often)).__next__, {words[i]: n for n, i in enumerate(often)})
+        self._pool = ragged(self._pool, self._lengths[often], self._starts[often])
+        self._lengths, self._seen, self._characters = self._lengths[often], np.zeros(len(often), np.int64), int(size[often].sum())
+        self._starts = np.cumsum(self._lengths) - self._lengths
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All integers, and the bounds of each text among them (one more than texts)."""
-        if len(self._known) > self._most:
+        if len(self._known) > self._most or self._characters > self._most_characters:
             self._forget()
         before = len(self._known)
         parts = [self._split(t) for t in texts]
@@ -76,6 +89,7 @@ class WordMemo:
         words = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), np.int64, int(per_text.sum()))
         if new := len(self._known) - before:
             self._learn([*islice(reversed(self._known), new)][::-1])
+        self._seen += np.bincount(words, minlength=len(self._seen))
         lengths = self._lengths[words]
         bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(per_text)])]
         return ragged(self._pool, lengths, self._starts[words]), bounds
@@ -85,6 +99,8 @@ class WordMemo:
         self._lengths = np.concatenate([self._lengths, lengths])
         self._pool = np.concatenate([self._pool, pool.astype(np.int32)])
         self._starts = np.cumsum(self._lengths) - self._lengths
+        self._seen = np.concatenate([self._seen, np.zeros(len(words), np.int64)])
+        self._characters += sum(map(len, words))
 
 
 def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
@@ -98,17 +114,17 @@ def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]
         spaced = np.fromiter((w[0] == " " and not w.isspace() for w in words), bool, len(words))
         order = np.argsort(~spaced, kind="stable")
         words, joined = [words[i] for i in order], int(spaced.sum())
-        cuts = [*range(0, joined, words_at_once), *range(joined, len(words) + 1)]
-        texts, ends = [], []
-        for a, b in zip(cuts, cuts[1:]):
-            texts.append("".join(words[a:b]))
-            ends.append(np.cumsum(np.fromiter(map(len, words[a:b]), np.int64, b - a)))
+        encode_all = lambda texts: (e for at in range(0, len(texts), 64) for e in tokenizer.encode_batch(texts[at : at + 64], add_special_tokens=False))
         lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for at in range(0, len(texts), 64):
-            for found, end in zip(tokenizer.encode_batch(texts[at : at + 64], add_special_tokens=False), ends[at:]):
-                ids.append(np.array(found.ids, np.int64))
-                starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-                lengths.append(np.diff(np.searchsorted(starts, end[:-1]), prepend=0, append=len(found)))
+        parts = [words[at : min(at + words_at_once, joined)] for at in range(0, joined, words_at_once)]
+        for part, found in zip(parts, encode_all(["".join(part) for part in parts])):
+            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+            ids.append(np.array(found.ids, np.int64))
+            lengths.append(np.diff(np.searchsorted(starts, ends[:-1]), prepend=0, append=len(found)))
+        alone = [found.ids for found in encode_all(words[joined:])]
+        lengths.append(np.fromiter(map(len, alone), np.int64, len(alone)))
+        ids.append(np.fromiter(chain.from_iterable(alone), np.int64, int(lengths[-1].sum())))
         found, place = np.concatenate(lengths), np.empty((2, len(order)), np.int64)
         place[:, order] = found, np.cumsum(found) - found
         return place[0], ragged(np.concatenate(ids), *place)

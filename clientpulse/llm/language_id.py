@@ -36,8 +36,11 @@ def language_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col:
     known = known.select(
         F.col(lang_col).alias("lang"), F.xxhash64(F.lit(7), F.col(id_col)).alias("order"), F.substring(text, middle, F.lit(PASSAGE_CHARACTERS)).alias("passage")
     )
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = known.withColumn("number", number).where(F.col("number") <= SAMPLE_PASSAGES).toPandas()
+    # Each language is cut in parts first, so that the rows that meet in one task are bounded however many tasks send some.
+    for group in (["lang", F.pmod("order", F.lit(32))], ["lang"]):
+        number = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        known = known.withColumn("number", number).where(F.col("number") <= SAMPLE_PASSAGES)
+    sample = known.toPandas()
     passages = sample.sort_values(["lang", "number"]).drop_duplicates(["lang", "passage"]).groupby("lang")["passage"]
     return {lang: " ".join(map(_letters, texts)).encode()[:DICTIONARY_BYTES] for lang, texts in passages}
 
