@@ -18,8 +18,14 @@ from clientpulse.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language is clear. Those without letters, or too close between two languages, go."""
-    found = identify_language(F.col("text"), language_dictionaries(docs))
+    """Documents whose language is clear. Those without letters, or too close between two languages, go.
+
+    Languages are learned from the labels in the table. Where it has none, no language is known or rejected, and all documents stay.
+    """
+    dictionaries = language_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = identify_language(F.col("text"), dictionaries)
     return docs.where(~found["rejected"])
 
 
