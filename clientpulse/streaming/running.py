@@ -2,20 +2,25 @@
 
 A streaming aggregate in `update` mode emits, per micro-batch, the keys whose totals
 changed. Each batch's updates are appended to a changelog table (partitioned by batch,
-rewritten as a whole on replay), and the current totals are the newest version of each
-key. State holds one row per key (client, or client and language, or hour and client),
+rewritten as a whole on replay). Every SNAPSHOT_EVERY batches all totals are written to a snapshot, so
+the current totals are the newest version of each key in the last snapshot and the few batches after it. State holds one row per key (client, or client and language, or hour and client),
 so it grows with distinct keys, never with posts.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clientpulse.operators.decode import parse_records, posts_from_parsed
+from clientpulse.sources.files import list_names, rename_path
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_EVERY = 100
 
 
 def streaming_posts(records: DataFrame) -> DataFrame:
@@ -23,10 +28,33 @@ def streaming_posts(records: DataFrame) -> DataFrame:
     return posts_from_parsed(parse_records(records), keep=("kafka_ts",))
 
 
-def _append_updates(df: DataFrame, batch_id: int, path: str) -> None:
+def _append_updates(df: DataFrame, batch_id: int, path: str, keys: tuple[str, ...]) -> None:
     df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(BATCH_COLUMN).parquet(path)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        take_snapshot(df.sparkSession, path, keys, batch_id)
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def take_snapshot(spark: SparkSession, path: str, keys: tuple[str, ...], batch_id: int) -> None:
+    """Write all totals up to a batch. The snapshot appears by one rename, so one that was cut off is not seen, and a
+    replayed batch leaves an earlier snapshot of it as it is."""
+    if str(batch_id) in list_names(spark, _snapshots(path)):
+        return
+    unfinished = f"{_snapshots(path)}/_{uuid.uuid4().hex}"
+    current_totals(spark, path, keys).write.parquet(unfinished)
+    rename_path(spark, unfinished, f"{_snapshots(path)}/{batch_id}")
+
+
+def files_to_read(spark: SparkSession, path: str) -> tuple[int | None, list[str]]:
+    """The last batch in a snapshot, and the folders of the batches after it."""
+    last = max(map(int, list_names(spark, _snapshots(path))), default=None)
+    batches = [name for name in list_names(spark, path) if name.startswith(f"{BATCH_COLUMN}=")]
+    return last, [f"{path}/{name}" for name in batches if last is None or int(name.rpartition("=")[2]) > last]
 
 
 def start_running_totals(
@@ -36,7 +64,7 @@ def start_running_totals(
     totals = streaming_posts(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     w = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _append_updates(df, bid, path))
+        .foreachBatch(lambda df, bid: _append_updates(df, bid, path, keys))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
     )
@@ -45,7 +73,11 @@ def start_running_totals(
 
 def current_totals(spark: SparkSession, path: str, keys: tuple[str, ...]) -> DataFrame:
     """The newest total of every key in a changelog written by `start_running_totals`."""
-    log = spark.read.parquet(path)
+    last, batches = files_to_read(spark, path)
+    parts = [spark.read.option("basePath", path).parquet(*batches)] if batches else []
+    if last is not None:
+        parts.append(spark.read.parquet(f"{_snapshots(path)}/{last}").withColumn(BATCH_COLUMN, F.lit(last)))
+    log = reduce(DataFrame.unionByName, parts) if parts else spark.read.parquet(path)
     latest = log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
     return latest.select(*keys, "n")
 
@@ -70,7 +102,7 @@ def start_hourly_counts(
     )
     w = (
         out.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _append_updates(df, bid, path))
+        .foreachBatch(lambda df, bid: _append_updates(df, bid, path, ("day", "hour", "device")))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientpulse.jobs import analysis
@@ -122,6 +123,30 @@ def test_running_totals_match_batch_counts(spark, scratch_dir):
         assert multiset(got, [*keys, "n"]) == multiset(exp, [*keys, "n"])
 
 
+def test_totals_are_read_from_the_last_snapshot(spark, scratch_dir, monkeypatch):
+    topic, keys = spooled(spark, scratch_dir, 100), ("device", "lang")
+    folder, rename = os.path.join(scratch_dir, "totals"), running.rename_path
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", 3)
+
+    def run():
+        running.start_running_totals(read_topic_stream(spark, topic, max_files_per_trigger=1), keys, f"{folder}/t", f"{folder}/cp",
+                                     {"availableNow": True}).awaitTermination()
+
+    def cut_off(*args):
+        raise RuntimeError("cut off")
+
+    monkeypatch.setattr(running, "rename_path", cut_off)
+    with pytest.raises(Exception, match="cut off"):
+        run()
+    assert running.files_to_read(spark, f"{folder}/t")[0] is None
+    monkeypatch.setattr(running, "rename_path", rename)
+    run()  # replays the batch whose snapshot was cut off
+    last, batches = running.files_to_read(spark, f"{folder}/t")
+    assert last >= 8 and len(batches) < 3
+    exp = decode_messages(tables.topic_records(spark, data_dir(SMALL))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    assert multiset(running.current_totals(spark, f"{folder}/t", keys), [*keys, "n"]) == multiset(exp, [*keys, "n"])
+
+
 def test_misra_gries_error_bound(spark):
     # Made-up skewed stream of keys: key k appears 2**(10-k) times, plus 50 singletons.
     rows = [(f"k{k}",) for k in range(10) for _ in range(2 ** (10 - k))] + [(f"s{i}",) for i in range(50)]
