@@ -10,10 +10,10 @@ from clientpulse.session import use_utc
 from clientpulse.sources import tables
 
 
-def approx_distinct_posts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_posts_per_device(spark: SparkSession, data_dir: str, spread: int | None = None) -> DataFrame:
     """Per creation hour and client: posts and estimated distinct post ids (HLL)."""
     use_utc(spark)
-    return sketches.approx_distinct_posts_per_device(tables.topic_records(spark, data_dir))
+    return sketches.approx_distinct_posts_per_device(tables.topic_records(spark, data_dir, spread))
 
 
 def approx_distinct_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

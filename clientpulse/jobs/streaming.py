@@ -54,9 +54,9 @@ def _device_counts(spark: SparkSession, t: IngestTables) -> DataFrame:
     return summed_counts(read_device_counts_table(spark, t), ("device",))
 
 
-def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_posts(spark: SparkSession, data_dir: str, spread: int | None = None) -> DataFrame:
     """The ingest over the whole topic; returns the device-count table summed per key."""
-    return _device_counts(spark, _ingest(spark, data_dir, "stream_ingest_posts"))
+    return _device_counts(spark, _ingest(spark, data_dir, "stream_ingest_posts", spread=spread))
 
 
 def ingest_available_now(spark: SparkSession, data_dir: str) -> DataFrame:

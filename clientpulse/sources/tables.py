@@ -24,9 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records: value, topic, kafka_partition, kafka_offset, kafka_ts."""
-    return read_table(spark, data_dir, TOPIC)
+def topic_records(spark: SparkSession, data_dir: str, spread: int | None = None) -> DataFrame:
+    """Topic records: value, topic, kafka_partition, kafka_offset, kafka_ts.
+
+    A small topic stored in one piece is read by one task; `spread` deals its records out to so many. Large ones need no such shuffle.
+    """
+    records = read_table(spark, data_dir, TOPIC)
+    return records.repartition(spread) if spread else records
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:

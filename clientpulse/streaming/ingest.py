@@ -61,6 +61,8 @@ class IngestTables:
     # "event": 30 s creation-time buckets; "arrival": 30 s arrival-time (kafka_ts) buckets;
     # "batch": one stamp per micro-batch, the batch's processing time in whole seconds.
     time_basis: str = "event"
+    # Deal each batch out to so many tasks before decoding; for topics with fewer partitions than cores.
+    spread: int | None = None
 
     @property
     def bucket_time(self) -> str | None:
@@ -137,6 +139,8 @@ def write_ingest_batch(
     after_write: Callable[[int], None] | None = None,
 ) -> None:
     """Decode one micro-batch of topic records and write every enabled table."""
+    if tables.spread:
+        batch = batch.repartition(tables.spread)
     # Cache only what the tables read: the decoded fields, and the raw value of rejected
     # records only (the raw JSON is most of a record's bytes).
     parsed = parse_records(batch).select(
