@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,8 @@ from clientpulse.sources.versions import TableVersions
 
 BATCH_COLUMN = "batch"
 BATCH_TIME = "_batch_time"
+#: Offsets of one topic partition that are looked at together when runs of them are found.
+BLOCK_OFFSETS = 10_000
 
 
 def _counts(posts: DataFrame, keys: tuple[str, ...], bucket_time: str | None) -> DataFrame:
@@ -57,6 +59,7 @@ class IngestTables:
     device_counts: bool = True
     device_lang_counts: bool = True
     rejects: bool = True
+    offsets: bool = False  # note which offsets were read, so that gaps can be found and repaired
     counts_format: str = "parquet"  # or "csv": the stored key/value/calculateTime layout
     # "event": 30 s creation-time buckets; "arrival": 30 s arrival-time (kafka_ts) buckets;
     # "batch": one stamp per micro-batch, the batch's processing time in whole seconds.
@@ -104,6 +107,24 @@ def table_rows(posts: DataFrame, tables: IngestTables) -> dict[str, tuple[DataFr
     return found
 
 
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed records that are no posts, in the layout of the quarantine, by day and hour of arrival."""
+    rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
+    return rejects.select("kafka_partition", "kafka_offset", "value", "reason", day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"))
+
+
+def offset_runs(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets among some records, each within one block of offsets, by day and hour of arrival."""
+    block = F.floor(F.col("kafka_offset") / BLOCK_OFFSETS).alias("block")
+    times = [day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour")]
+    in_order = Window.partitionBy("kafka_partition", "block", "day", "hour").orderBy("kafka_offset")
+    # Consecutive offsets are all as far from their rank.
+    numbered = records.select("kafka_partition", "kafka_offset", block, *times).withColumn("run", F.col("kafka_offset") - F.dense_rank().over(in_order))
+    runs = numbered.groupBy("kafka_partition", "block", "day", "hour", "run")
+    runs = runs.agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
+    return runs.select("kafka_partition", "first_offset", "last_offset", "day", "hour")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     # Rebalancing gives small batches one file per folder, and splits a hot hour over several writers.
     out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).hint("rebalance", "day", "hour")
@@ -127,8 +148,10 @@ def _note_batch(parsed: DataFrame, posts: DataFrame, batch_id: int, tables: Inge
         return  # an ingest that began before versions were kept goes on without them
     stamp = bucket_end(tables.bucket_time) if tables.bucket_time else F.col(BATCH_TIME)
     found = posts.agg(_folders(F.col("day"), F.col("hour")).alias("archive"), _folders(day_of(stamp), hour_of(stamp)).alias("counts")).first()
-    rejected = parsed.where(F.col("reason").isNotNull()).agg(_folders(day_of("kafka_ts"), hour_of("kafka_ts"))).first()[0]
-    folders = {"archive": found["archive"], "device_counts": found["counts"], "device_lang_counts": found["counts"], "rejects": rejected}
+    arrival = (day_of("kafka_ts"), hour_of("kafka_ts"))
+    arrived = parsed.groupBy(F.col("reason").isNotNull().alias("rejected")).agg(_folders(*arrival).alias("folders")).collect()
+    folders = {"archive": found["archive"], "device_counts": found["counts"], "device_lang_counts": found["counts"],
+               "rejects": {f for row in arrived if row["rejected"] for f in row["folders"]}, "offsets": {f for row in arrived for f in row["folders"]}}
     versions.note_batch(batch_id, {table: sorted(names) for table, names in folders.items() if getattr(tables, table)})
 
 
@@ -154,12 +177,9 @@ def write_ingest_batch(
         for table, (rows, fmt) in table_rows(posts, tables).items():
             _write_batch(rows, f"{tables.root}/{table}", batch_id, fmt)
         if tables.rejects:
-            rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
-            rejects = rejects.select(
-                "kafka_partition", "kafka_offset", "value", "reason",
-                day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"),
-            )
-            _write_batch(rejects, tables.rejects_path, batch_id)
+            _write_batch(reject_rows(parsed), tables.rejects_path, batch_id)
+        if tables.offsets:
+            _write_batch(offset_runs(parsed), f"{tables.root}/offsets", batch_id)
         _note_batch(parsed, posts, batch_id, tables)
     finally:
         parsed.unpersist()
@@ -230,6 +250,7 @@ STORED = {
     "device_counts": "calc_time TIMESTAMP, device STRING, n BIGINT",
     "device_lang_counts": "calc_time TIMESTAMP, device STRING, lang STRING, key STRING, n BIGINT",
     "rejects": "kafka_partition INT, kafka_offset BIGINT, value STRING, reason STRING",
+    "offsets": "kafka_partition INT, first_offset BIGINT, last_offset BIGINT",
 }
 STORED_CSV = "key STRING, value BIGINT, calculateTime STRING"
 
