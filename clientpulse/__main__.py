@@ -42,6 +42,8 @@ def ingest(argv) -> None:
     p.add_argument("--out", required=True, help="root folder of the written tables and the checkpoint")
     p.add_argument("--max-records", type=int, help="cap on topic records per micro-batch (Kafka)")
     p.add_argument("--max-files", type=int, help="cap on files per micro-batch (topic folder)")
+    p.add_argument("--max-bytes", type=int, help="cap on the size of the files of a micro-batch (topic folder)")
+    p.add_argument("--keep-offsets", action="store_true", help="note which offsets were read, for finding and repairing gaps")
     p.add_argument("--no-archive", action="store_true")
     p.add_argument("--no-device-counts", action="store_true")
     p.add_argument("--no-device-lang-counts", action="store_true")
@@ -57,10 +59,10 @@ def ingest(argv) -> None:
     spark = build_session(a.master)
     use_utc(spark)
     records = read_topic_stream(spark, a.topic_dir, bootstrap_servers=a.kafka, topic=a.topic,
-                                max_files_per_trigger=a.max_files, max_records_per_trigger=a.max_records)
+                                max_files_per_trigger=a.max_files, max_records_per_trigger=a.max_records, max_bytes_per_trigger=a.max_bytes)
     tables = IngestTables(a.out, archive=not a.no_archive, device_counts=not a.no_device_counts,
                           device_lang_counts=not a.no_device_lang_counts, counts_format=a.counts_format,
-                          time_basis=a.time_basis)
+                          time_basis=a.time_basis, offsets=a.keep_offsets)
     trigger = {"availableNow": True} if a.available_now else {"processingTime": "30 seconds"}
     start_ingest(records, tables, trigger=trigger, query_name="clientpulse_ingest").awaitTermination()
 

@@ -49,11 +49,13 @@ def read_topic_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     max_records_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame, from Kafka or from a folder of record files.
 
     With files, the rate cap is per file (`max_files_per_trigger`); `spool_topic` writes
-    files of at most a given number of records so the cap holds in records too.
+    files of at most a given number of records so the cap holds in records too. `max_bytes_per_trigger`
+    bounds the files of a batch by their size; only a single file that is larger passes it.
     """
     if bootstrap_servers:
         raw = spark.readStream.format("kafka").options(
@@ -65,6 +67,8 @@ def read_topic_stream(
     r = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     folder, name = _stream_folder(spark, path, fmt)
     if name is not None:
         r = r.option("pathGlobFilter", name)

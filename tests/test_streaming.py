@@ -12,7 +12,7 @@ from clientpulse.jobs import analysis
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s, summed_counts
 from clientpulse.operators.decode import decode_messages
 from clientpulse.sources import tables
-from clientpulse.sources.topic import read_topic_stream, spool_topic
+from clientpulse.sources.topic import TOPIC_SCHEMA, read_topic_stream, spool_topic
 from clientpulse.streaming import heavy_hitters, running
 from clientpulse.streaming.drill import run_with_interruptions
 from clientpulse.streaming.ingest import (
@@ -246,3 +246,21 @@ def test_batch_time_basis_gives_one_stamp_per_batch(spark, scratch_dir):
     assert sum(r.n for r in rows) == decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
     lang = read_device_lang_counts_table(spark, t)
     assert lang.agg(F.sum("n")).first()[0] == sum(r.n for r in rows)
+
+
+def test_batches_are_bounded_by_bytes(spark, scratch_dir):
+    # Made-up posts with short texts and, in two files, very long ones.
+    topic = os.path.join(scratch_dir, "topic")
+    lengths = [10, 400_000, 10, 10, 900_000, 10, 10]
+    for i, length in enumerate(lengths):
+        text = os.urandom(length // 2).hex()
+        row = (f'{{"id": {i}, "createdAt": 1710064805000, "source": "web", "text": "{text}"}}', "t", 0, i, datetime(2024, 3, 10, 10, i))
+        spark.createDataFrame([row], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    sizes = sorted(os.path.getsize(os.path.join(topic, f)) for f in os.listdir(topic) if f.endswith(".parquet"))
+    bound = sizes[-2] + sizes[0]
+    t = IngestTables(os.path.join(scratch_dir, "out"), device_lang_counts=False)
+    q = run_available_now(read_topic_stream(spark, topic, max_bytes_per_trigger=bound), t)
+    batches = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
+    assert sum(batches) == len(lengths) and len(batches) >= 3
+    largest = read_archive_table(spark, t).where("length(text) > 800000")
+    assert largest.count() == 1 and 1 in batches
