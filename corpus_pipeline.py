@@ -29,25 +29,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return docs.where(~found["rejected"])
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number `row` each, as ids can be missing or repeated."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a stored number each, as ids can be missing or repeated, and the name of its column."""
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """The documents but for those whose number is in `dropped.id.row`."""
+    return docs.join(dropped.select(F.col("id.row").alias(row)), row, "left_anti").drop(row)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each text stays, whatever the case of A-Z: the one of the largest id."""
-    docs = _numbered(docs)
-    keyed = docs.select("text", F.struct("doc_id", "row").alias("key"))
+    docs, row = _numbered(docs)
+    keyed = docs.select("text", F.struct("doc_id", F.col(row).alias("row")).alias("key"))
     copies = exact_duplicates(keyed, keep="largest", id_col="key").where("id.row <> keep_id.row")
-    return docs.join(copies.select("id.row"), "row", "left_anti").drop("row")
+    return _without(docs, row, copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies stays: the one of the smallest id."""
-    docs = _numbered(docs)
-    keyed = docs.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row").alias("key"))
+    docs, row = _numbered(docs)
+    keyed = docs.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col(row).alias("row")).alias("key"))
     copies = near_duplicates(keyed, shingle_words=4, max_distance=4, id_col="key").where("id.row <> component_id.row")
-    return docs.join(copies.select("id.row"), "row", "left_anti").drop("row")
+    return _without(docs, row, copies)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
