@@ -120,11 +120,15 @@ def pack_best_fit(pieces: DataFrame, capacity: Capacity = Capacity(), choose: st
     How many pieces there are of each length, at most one count per possible length, is all the
     plan needs, so it is made once for the whole table and packs as tightly as one packer would.
     Pieces of a length are then numbered in groups by a hash of their id, however many there are.
-    An empty table gives no rows. Equal rows are pieces of their own; null ids are packed too.
+    An empty table gives no rows. Equal rows are pieces of their own; null ids are packed too. All other columns stay as they
+    are, except `sequence_id` and `offset`, which are replaced.
     """
     spark = pieces.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = stored(pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)).cast("int")), "packing")
+    # The caller's columns travel in one, so their names can't clash with those used here.
+    given = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("given")
+    group = F.pmod(F.xxhash64("id", "piece"), F.lit(groups)).cast("int").alias("group")
+    pieces = stored(pieces.select(given, "id", "piece", "length", group), "packing")
     sizes = pieces.groupBy("length", "group").agg(F.count("*").alias("n"))
     totals = sizes.groupBy("length").agg(F.sum("n").alias("n")).toPandas()  # no more rows than capacity.tokens
     plan = plan_best_fit(totals["length"].to_numpy(np.int64), totals["n"].to_numpy(np.int64), capacity, choose)
@@ -142,5 +146,4 @@ def pack_best_fit(pieces: DataFrame, capacity: Capacity = Capacity(), choose: st
     sizes = sizes.select("length", "group", before.alias("before"))
     numbered = pieces.withColumn("number", F.row_number().over(Window.partitionBy("length", "group").orderBy("id", "piece")) - 1)
     numbered = numbered.join(sizes, ["length", "group"]).withColumn("to", place("length", F.col("before") + F.col("number")))
-    kept = [c for c in pieces.columns if c != "group"]
-    return numbered.select(*kept, "to.sequence_id", "to.offset")
+    return numbered.select("given.*", "to.sequence_id", "to.offset")
