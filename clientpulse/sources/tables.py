@@ -14,6 +14,7 @@ DEVICE_COUNTS = "device_counts"
 DEVICE_LANG_COUNTS = "device_lang_counts"
 LANG_NAMES = "lang_names"
 BATCH_COUNTS = "batch_device_counts"
+NATIONS = "nation"
 
 
 def table_path(data_dir: str, name: str) -> str:

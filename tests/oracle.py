@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("post_messages", "post_archive", "device_counts", "device_lang_counts", "lang_names", "batch_device_counts")
+TABLES = ("post_messages", "post_archive", "device_counts", "device_lang_counts", "lang_names", "batch_device_counts", "nation")
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
