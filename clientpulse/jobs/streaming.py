@@ -18,7 +18,7 @@ from clientpulse.plans.trailing import usage_report
 from clientpulse.session import run_folder, use_utc
 from clientpulse.sources import tables
 from clientpulse.sources.topic import read_topic_stream, spool_topic
-from clientpulse.streaming import heavy_hitters, recovery, running
+from clientpulse.streaming import deletions, heavy_hitters, recovery, running
 from clientpulse.streaming.drill import run_with_interruptions
 from clientpulse.streaming.ingest import (
     IngestTables,
@@ -112,6 +112,17 @@ def recover_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("kafka_partition", "kafka_offset", "id", "created_ms", "text", "device", "lang", "day", "hour")
 
 
+def apply_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest over the whole topic, then deleted posts and those of closed accounts taken out of its tables.
+
+    The second time there is nothing left to take out. Returns the device-language counts that are left.
+    """
+    t = _ingest(spark, data_dir, "apply_deletion_notices", notices=True)
+    deletions.apply_deletions(spark, t)
+    deletions.apply_deletions(spark, t)
+    return summed_counts(read_device_lang_counts_table(spark, t), ("device", "lang"))
+
+
 def rate_limited_intake(spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """The ingest taking at most `max_records` topic records per micro-batch."""
     use_utc(spark)

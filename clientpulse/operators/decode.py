@@ -76,13 +76,16 @@ def _reason(value: Column, created: Column) -> Column:
     )
 
 
-def parse_records(records: DataFrame, value_col: str = "value", date_texts: bool = False, users: bool = False) -> DataFrame:
+def parse_records(
+    records: DataFrame, value_col: str = "value", date_texts: bool = False, users: bool = False, notices: bool = False
+) -> DataFrame:
     """Records with a `reason` column (null when valid) and the raw decoded fields.
 
     Adds `id`, `created_ms`, `raw_source`, `text`, `lang` (set only where valid) and
     keeps every input column. This is the single JSON parse shared by all consumers.
     With `date_texts`, a creation time may also be a date as text (see `millis_from_text`). `users` adds
-    `user_id`: the id of the top-level `user` object where it is a 64-bit integer, in valid records.
+    `user_id`: the id of the top-level `user` object where it is a 64-bit integer, in valid records. `notices` adds
+    `deleted_id` and `deleted_user`: the post and its author in a deletion notice, whose top-level `delete` has a `status` with both ids.
     """
     value = F.col(value_col)
     # The parse is emitted by a one-row generator: filters on what is derived from it
@@ -90,7 +93,7 @@ def parse_records(records: DataFrame, value_col: str = "value", date_texts: bool
     # instead of once per reference.
     check = F.xxhash64(value)
     wrapped = F.concat(F.lit("["), value, F.lit(',{"check":'), check, F.lit("}]"))
-    schema = f"ARRAY<STRUCT<{MESSAGE}{', user: VARIANT' if users else ''}, check: BIGINT>>"
+    schema = f"ARRAY<STRUCT<{MESSAGE}{', user: VARIANT' if users else ''}{', `delete`: VARIANT' if notices else ''}, check: BIGINT>>"
     parsed = records.select(*records.columns, F.inline(F.array(F.struct(F.from_json(wrapped, schema, _JSON_OPTIONS).alias("_w")))))
     whole = (F.size("_w") == 2) & (F.get("_w", F.lit(1))["check"] == check) & F.ltrim(value, F.lit(" \t\r\n")).startswith("{")
     parsed = parsed.select(*records.columns, F.when(whole, F.get("_w", F.lit(0))).alias(_M))
@@ -106,6 +109,11 @@ def parse_records(records: DataFrame, value_col: str = "value", date_texts: bool
     ok = reason.isNull()
 
     user = F.try_variant_get(F.col(f"{_M}.user"), "$.id", "variant") if users else None
+    more = [F.when(ok & (F.schema_of_variant(user) == "BIGINT"), F.try_variant_get(user, "$", "bigint")).alias("user_id")] if users else []
+    if notices:
+        named = [F.try_variant_get(F.col(f"{_M}.delete"), f"$.status.{field}", "variant") for field in ("id", "userId")]
+        both = (F.schema_of_variant(named[0]) == "BIGINT") & (F.schema_of_variant(named[1]) == "BIGINT")
+        more += [F.when(both, F.try_variant_get(v, "$", "bigint")).alias(name) for v, name in zip(named, ("deleted_id", "deleted_user"))]
 
     def get(field: str, typ: str) -> Column:
         return F.when(ok, F.variant_get(F.col(f"{_M}.{field}"), "$", typ))
@@ -120,7 +128,7 @@ def parse_records(records: DataFrame, value_col: str = "value", date_texts: bool
         get("lang", "string").alias("lang"),
         # The top-level source of any whole JSON object whose source is a string, valid or not.
         F.when(_type("source") == "STRING", F.variant_get(F.col(f"{_M}.source"), "$", "string")).alias("any_source"),
-        *([F.when(ok & (F.schema_of_variant(user) == "BIGINT"), F.try_variant_get(user, "$", "bigint")).alias("user_id")] if users else []),
+        *more,
     )
 
 

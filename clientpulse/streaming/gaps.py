@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientpulse.operators.decode import parse_records, posts_from_parsed
+from clientpulse.operators.decode import posts_from_parsed
 from clientpulse.sources.versions import TableVersions
-from clientpulse.streaming.ingest import BLOCK_OFFSETS, STORED, IngestTables, offset_runs, reject_rows, table_rows
+from clientpulse.streaming.ingest import BLOCK_OFFSETS, STORED, IngestTables, notice_rows, offset_runs, parse_batch, reject_rows, table_rows
 from clientpulse.streaming.recovery import add_part
 
 
@@ -58,7 +58,7 @@ def repair_gaps(spark: SparkSession, tables: IngestTables, topic: DataFrame, ran
     held = topic.withColumn("block", F.floor(F.col("kafka_offset") / BLOCK_OFFSETS))
     inside = F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset"))
     found = held.join(pieces, ["kafka_partition", "block"]).where(inside).drop("block", "first_offset", "last_offset")
-    parsed = parse_records(found.dropDuplicates(["kafka_partition", "kafka_offset"])).checkpoint()
+    parsed = parse_batch(found.dropDuplicates(["kafka_partition", "kafka_offset"]), tables).checkpoint()
     counts = parsed.groupBy("kafka_partition", "gap_start").agg(F.count(F.lit(1)).alias("recovered"), F.count_if(F.col("reason").isNull()).alias("posts"))
     gaps = pieces.groupBy("kafka_partition", "gap_start").agg(
         F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
@@ -67,10 +67,12 @@ def repair_gaps(spark: SparkSession, tables: IngestTables, topic: DataFrame, ran
         "kafka_partition", "first_offset", "last_offset", missing.alias("missing"), recovered.alias("recovered"),
         F.coalesce("posts", F.lit(0)).alias("posts"), (missing - recovered).alias("lost"))
     if not parsed.isEmpty():
-        for table, (rows, fmt) in table_rows(posts_from_parsed(parsed, keep=("kafka_ts",)), tables).items():
+        for table, (rows, fmt) in table_rows(posts_from_parsed(parsed, keep=("kafka_ts", *tables.post_columns)), tables).items():
             add_part(spark, tables.root, version, table, rows, fmt)
         if tables.rejects:
             add_part(spark, tables.root, version, "rejects", reject_rows(parsed))
+        if tables.notices:
+            add_part(spark, tables.root, version, "notices", notice_rows(parsed))
         add_part(spark, tables.root, version, "offsets", offset_runs(parsed))
         versions.publish(version)
     return report

@@ -33,6 +33,8 @@ from clientpulse.sources.count_logs import stored_device_rows, stored_lang_rows
 from clientpulse.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, list_names
 from clientpulse.sources.versions import TableVersions
 
+#: What each count table counts by, beside the time.
+COUNT_KEYS = {"device_counts": ("device",), "device_lang_counts": ("device", "lang")}
 BATCH_COLUMN = "batch"
 BATCH_TIME = "_batch_time"
 #: Offsets of one topic partition that are looked at together when runs of them are found.
@@ -60,6 +62,7 @@ class IngestTables:
     device_lang_counts: bool = True
     rejects: bool = True
     offsets: bool = False  # note which offsets were read, so that gaps can be found and repaired
+    notices: bool = False  # keep deletion notices, and the author of each archived post, so that notices can be honoured
     counts_format: str = "parquet"  # or "csv": the stored key/value/calculateTime layout
     # "event": 30 s creation-time buckets; "arrival": 30 s arrival-time (kafka_ts) buckets;
     # "batch": one stamp per micro-batch, the batch's processing time in whole seconds.
@@ -72,6 +75,11 @@ class IngestTables:
         """The column whose 30 s buckets are counted, or None for one stamp per batch."""
         return {"event": "created_at", "arrival": "kafka_ts"}.get(self.time_basis)
 
+    @property
+    def post_columns(self) -> tuple[str, ...]:
+        """Columns of decoded posts that the tables need beside the usual ones."""
+        return ("user_id",) if self.notices else ()
+
     @property
     def archive_path(self) -> str:
         return f"{self.root}/archive"
@@ -97,22 +105,46 @@ def table_rows(posts: DataFrame, tables: IngestTables) -> dict[str, tuple[DataFr
     """What decoded posts add to each enabled table, in its stored layout, and the table's file format."""
     found = {}
     if tables.archive:
-        found["archive"] = archive_rows(posts), "parquet"
-    for table, keys, as_stored in (
-        ("device_counts", ("device",), stored_device_rows), ("device_lang_counts", ("device", "lang"), stored_lang_rows),
-    ):
+        found["archive"] = archive_rows(posts, *tables.post_columns), "parquet"
+    for table, keys in COUNT_KEYS.items():
         if getattr(tables, table):
-            counts = _counts(posts, keys, tables.bucket_time)
-            found[table] = (as_stored(counts) if tables.counts_format == "csv" else counts), tables.counts_format
+            found[table] = stored_counts(_counts(posts, keys, tables.bucket_time), tables, table), tables.counts_format
     return found
 
 
+def stored_counts(counts: DataFrame, tables: IngestTables, table: str) -> DataFrame:
+    """Typed counts in the layout that a count table is stored in."""
+    if tables.counts_format != "csv":
+        return counts
+    return stored_device_rows(counts) if table == "device_counts" else stored_lang_rows(counts)
+
+
+def typed_counts(stored: DataFrame, tables: IngestTables, table: str) -> DataFrame:
+    """Rows of a count table with typed columns: calc_time, device, lang and key (in `device_lang_counts`), n, day, hour."""
+    if tables.counts_format != "csv":
+        return stored
+    device, lang = (F.col("key"), None) if table == "device_counts" else split_lang_key("key")
+    of_lang = [] if lang is None else [lang.alias("lang"), "key"]
+    return stored.select(parse_stamp("calculateTime").alias("calc_time"), device.alias("device"), *of_lang, F.col("value").alias("n"), "day", "hour")
+
+
+def parse_batch(records: DataFrame, tables: IngestTables, **options) -> DataFrame:
+    """Topic records parsed for all that the tables keep of them."""
+    return parse_records(records, users=tables.notices, notices=tables.notices, **options)
+
+
 def reject_rows(parsed: DataFrame) -> DataFrame:
     """Parsed records that are no posts, in the layout of the quarantine, by day and hour of arrival."""
     rejects = rejects_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
     return rejects.select("kafka_partition", "kafka_offset", "value", "reason", day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"))
 
 
+def notice_rows(parsed: DataFrame) -> DataFrame:
+    """The deletion notices among parsed records, by day and hour of arrival."""
+    found = parsed.where(F.col("deleted_id").isNotNull())
+    return found.select("deleted_id", "deleted_user", day_of("kafka_ts").alias("day"), hour_of("kafka_ts").alias("hour"))
+
+
 def offset_runs(records: DataFrame) -> DataFrame:
     """Runs of consecutive offsets among some records, each within one block of offsets, by day and hour of arrival."""
     block = F.floor(F.col("kafka_offset") / BLOCK_OFFSETS).alias("block")
@@ -149,9 +181,12 @@ def _note_batch(parsed: DataFrame, posts: DataFrame, batch_id: int, tables: Inge
     stamp = bucket_end(tables.bucket_time) if tables.bucket_time else F.col(BATCH_TIME)
     found = posts.agg(_folders(F.col("day"), F.col("hour")).alias("archive"), _folders(day_of(stamp), hour_of(stamp)).alias("counts")).first()
     arrival = (day_of("kafka_ts"), hour_of("kafka_ts"))
-    arrived = parsed.groupBy(F.col("reason").isNotNull().alias("rejected")).agg(_folders(*arrival).alias("folders")).collect()
+    noticed = F.col("deleted_id").isNotNull() if tables.notices else F.lit(False)
+    kinds = parsed.groupBy(F.col("reason").isNotNull().alias("rejected"), noticed.alias("noticed"))
+    arrived = kinds.agg(_folders(*arrival).alias("folders")).collect()
     folders = {"archive": found["archive"], "device_counts": found["counts"], "device_lang_counts": found["counts"],
-               "rejects": {f for row in arrived if row["rejected"] for f in row["folders"]}, "offsets": {f for row in arrived for f in row["folders"]}}
+               "rejects": {f for row in arrived if row["rejected"] for f in row["folders"]},
+               "notices": {f for row in arrived if row["noticed"] for f in row["folders"]}, "offsets": {f for row in arrived for f in row["folders"]}}
     versions.note_batch(batch_id, {table: sorted(names) for table, names in folders.items() if getattr(tables, table)})
 
 
@@ -166,20 +201,23 @@ def write_ingest_batch(
         batch = batch.repartition(tables.spread)
     # Cache only what the tables read: the decoded fields, and the raw value of rejected
     # records only (the raw JSON is most of a record's bytes).
-    parsed = parse_records(batch).select(
+    parsed = parse_batch(batch, tables).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "reason", "id", "created_ms", "raw_source", "text", "lang",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        *(["user_id", "deleted_id", "deleted_user"] if tables.notices else []),
         *([BATCH_TIME] if BATCH_TIME in batch.columns else []),
     ).persist()
     try:
         batch_time = (BATCH_TIME,) if tables.time_basis == "batch" else ()
-        posts = posts_from_parsed(parsed, keep=("kafka_ts", *batch_time))
+        posts = posts_from_parsed(parsed, keep=("kafka_ts", *tables.post_columns, *batch_time))
         for table, (rows, fmt) in table_rows(posts, tables).items():
             _write_batch(rows, f"{tables.root}/{table}", batch_id, fmt)
         if tables.rejects:
             _write_batch(reject_rows(parsed), tables.rejects_path, batch_id)
         if tables.offsets:
             _write_batch(offset_runs(parsed), f"{tables.root}/offsets", batch_id)
+        if tables.notices:
+            _write_batch(notice_rows(parsed), f"{tables.root}/notices", batch_id)
         _note_batch(parsed, posts, batch_id, tables)
     finally:
         parsed.unpersist()
@@ -251,6 +289,7 @@ STORED = {
     "device_lang_counts": "calc_time TIMESTAMP, device STRING, lang STRING, key STRING, n BIGINT",
     "rejects": "kafka_partition INT, kafka_offset BIGINT, value STRING, reason STRING",
     "offsets": "kafka_partition INT, first_offset BIGINT, last_offset BIGINT",
+    "notices": "deleted_id BIGINT, deleted_user BIGINT",
 }
 STORED_CSV = "key STRING, value BIGINT, calculateTime STRING"
 
@@ -258,7 +297,8 @@ STORED_CSV = "key STRING, value BIGINT, calculateTime STRING"
 def stored_schema(tables: IngestTables, table: str) -> tuple[str, str]:
     """Columns and file format of a table."""
     as_csv = tables.counts_format == "csv" and table in ("device_counts", "device_lang_counts")
-    return (STORED_CSV, "csv") if as_csv else (STORED[table], "parquet")
+    authors = ", user_id BIGINT" if table == "archive" and tables.notices else ""
+    return (STORED_CSV, "csv") if as_csv else (STORED[table] + authors, "parquet")
 
 
 def read_archive_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
@@ -267,21 +307,12 @@ def read_archive_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
 
 def read_device_counts_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Stored device counts: calc_time, device, n, day, hour (one row per stored row)."""
-    raw = _read(spark, tables, "device_counts", *stored_schema(tables, "device_counts"))
-    if tables.counts_format == "csv":
-        return raw.select(parse_stamp("calculateTime").alias("calc_time"), F.col("key").alias("device"),
-                          F.col("value").alias("n"), "day", "hour")
-    return raw
+    return typed_counts(_read(spark, tables, "device_counts", *stored_schema(tables, "device_counts")), tables, "device_counts")
 
 
 def read_device_lang_counts_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Stored device-language counts: calc_time, device, lang, key, n, day, hour (one row per stored row)."""
-    raw = _read(spark, tables, "device_lang_counts", *stored_schema(tables, "device_lang_counts"))
-    if tables.counts_format == "csv":
-        device, lang = split_lang_key("key")
-        return raw.select(parse_stamp("calculateTime").alias("calc_time"), device.alias("device"), lang.alias("lang"), "key",
-                          F.col("value").alias("n"), "day", "hour")
-    return raw
+    return typed_counts(_read(spark, tables, "device_lang_counts", *stored_schema(tables, "device_lang_counts")), tables, "device_lang_counts")
 
 
 def read_rejects_table(spark: SparkSession, tables: IngestTables) -> DataFrame:

@@ -8,14 +8,15 @@ version of the file lists, so a run that stops halfway has changed nothing and a
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientpulse.operators.decode import parse_records, posts_from_parsed
+from clientpulse.operators.decode import posts_from_parsed
 from clientpulse.sources.files import list_names, write_partitioned
 from clientpulse.sources.versions import PARTS, TableVersions, Version
-from clientpulse.streaming.ingest import STORED, IngestTables, final_folders, last_committed, table_rows
+from clientpulse.streaming.ingest import STORED, IngestTables, final_folders, last_committed, parse_batch, table_rows
 
 RECOVERED = "recovered"
 RECOVERED_SCHEMA = "kafka_partition INT, kafka_offset BIGINT, id BIGINT, created_ms BIGINT, text STRING, device STRING, lang STRING"
@@ -29,6 +30,15 @@ def add_part(spark: SparkSession, root: str, version: Version, table: str, rows:
         version.add(table, f"{part}/{day}")
 
 
+def replace_days(
+    spark: SparkSession, root: str, version: Version, table: str, days: Iterable[str], folders: list[str], rows: DataFrame, fmt: str = "parquet"
+) -> None:
+    """Put rows in the place of what `folders` hold of some days of a table, in a version that is not published yet."""
+    for day in days:
+        version.tables[table][day] = [folder for folder in version.tables[table][day] if folder not in folders]
+    add_part(spark, root, version, table, rows, fmt)
+
+
 def recover_dated_posts(spark: SparkSession, tables: IngestTables) -> int:
     """Recover the quarantined records whose only fault is a creation time given as text; returns their number.
 
@@ -41,9 +51,9 @@ def recover_dated_posts(spark: SparkSession, tables: IngestTables) -> int:
     version = versions.newest()
     folders = final_folders(version.folders("rejects"), last_committed(spark, tables))
     rejected = versions.read(folders, STORED["rejects"]).withColumnsRenamed({"reason": "fault", "day": "of_day", "hour": "of_hour"})
-    parsed = parse_records(rejected, date_texts=True).persist()
+    parsed = parse_batch(rejected, tables, date_texts=True).persist()
     try:
-        posts = posts_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "of_day"))
+        posts = posts_from_parsed(parsed, keep=("kafka_partition", "kafka_offset", "of_day", *tables.post_columns))
         changed = {row["of_day"]: row["count"] for row in posts.groupBy("of_day").count().collect()}
         if not changed:
             return 0
@@ -51,11 +61,9 @@ def recover_dated_posts(spark: SparkSession, tables: IngestTables) -> int:
             add_part(spark, tables.root, version, table, rows, fmt)
         add_part(spark, tables.root, version, RECOVERED, posts.select("kafka_partition", "kafka_offset", "id", "created_ms", "text", "device", "lang", "day", "hour"))
         # The other records of these days move to a part without the recovered ones.
-        for day in changed:
-            version.tables["rejects"][day] = [f for f in version.tables["rejects"][day] if f not in folders]
         left = parsed.where(F.col("reason").isNotNull() & F.col("of_day").isin(list(changed)))
         left = left.select("kafka_partition", "kafka_offset", "value", F.col("fault").alias("reason"), F.col("of_day").alias("day"), F.col("of_hour").alias("hour"))
-        add_part(spark, tables.root, version, "rejects", left)
+        replace_days(spark, tables.root, version, "rejects", changed, folders, left)
         versions.publish(version)
         return sum(changed.values())
     finally:
