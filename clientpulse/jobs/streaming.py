@@ -18,7 +18,7 @@ from clientpulse.plans.trailing import usage_report
 from clientpulse.session import run_folder, use_utc
 from clientpulse.sources import tables
 from clientpulse.sources.topic import read_topic_stream, spool_topic
-from clientpulse.streaming import deletions, heavy_hitters, recovery, running
+from clientpulse.streaming import charts, deletions, heavy_hitters, recovery, running
 from clientpulse.streaming.drill import run_with_interruptions
 from clientpulse.streaming.ingest import (
     IngestTables,
@@ -123,6 +123,13 @@ def apply_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return summed_counts(read_device_lang_counts_table(spark, t), ("device", "lang"))
 
 
+def live_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest over the whole topic with charts that follow it; returns the chart table."""
+    t = IngestTables(run_folder(spark, "live_chart_tables"), archive=False, device_counts=False)
+    charts.start_charts(_topic_stream(spark, data_dir), t, trigger={"availableNow": True}).awaitTermination()
+    return charts.read_charts(spark, t)
+
+
 def rate_limited_intake(spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """The ingest taking at most `max_records` topic records per micro-batch."""
     use_utc(spark)

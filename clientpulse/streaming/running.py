@@ -10,6 +10,7 @@ so it grows with distinct keys, never with posts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +29,26 @@ def streaming_posts(records: DataFrame) -> DataFrame:
     return posts_from_parsed(parse_records(records), keep=("kafka_ts",))
 
 
-def _append_updates(df: DataFrame, batch_id: int, path: str, keys: tuple[str, ...]) -> None:
+def append_updates(df: DataFrame, batch_id: int, path: str, current: Callable[[], DataFrame]) -> None:
+    """Add what a batch changed to the changelog at `path`. `current` reads the newest state from it, for snapshots."""
     df.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(BATCH_COLUMN).parquet(path)
     if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-        take_snapshot(df.sparkSession, path, keys, batch_id)
+        take_snapshot(df.sparkSession, path, current, batch_id)
 
 
 def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 
 
-def take_snapshot(spark: SparkSession, path: str, keys: tuple[str, ...], batch_id: int) -> None:
-    """Write all totals up to a batch. The snapshot appears by one rename, so one that was cut off is not seen, and a
+def take_snapshot(spark: SparkSession, path: str, current: Callable[[], DataFrame], batch_id: int) -> None:
+    """Write the newest state up to a batch. The snapshot appears by one rename, so one that was cut off is not seen, and a
     replayed batch leaves an earlier snapshot of it as it is."""
     if str(batch_id) in list_names(spark, _snapshots(path)):
         return
     unfinished = f"{_snapshots(path)}/_{uuid.uuid4().hex}"
-    current_totals(spark, path, keys).write.parquet(unfinished)
+    current().write.parquet(unfinished)
     rename_path(spark, unfinished, f"{_snapshots(path)}/{batch_id}")
 
 
@@ -57,6 +59,15 @@ def files_to_read(spark: SparkSession, path: str) -> tuple[int | None, list[str]
     return last, [f"{path}/{name}" for name in batches if last is None or int(name.rpartition("=")[2]) > last]
 
 
+def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last snapshot and all that changed after it, with the `batch` of each row; None before the first batch."""
+    last, batches = files_to_read(spark, path)
+    parts = [spark.read.option("basePath", path).parquet(*batches)] if batches else []
+    if last is not None:
+        parts.append(spark.read.parquet(f"{_snapshots(path)}/{last}").withColumn(BATCH_COLUMN, F.lit(last)))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def start_running_totals(
     records: DataFrame, keys: tuple[str, ...], path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -64,7 +75,7 @@ def start_running_totals(
     totals = streaming_posts(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     w = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _append_updates(df, bid, path, keys))
+        .foreachBatch(lambda df, bid: append_updates(df, bid, path, lambda: current_totals(df.sparkSession, path, keys)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
     )
@@ -73,12 +84,8 @@ def start_running_totals(
 
 def current_totals(spark: SparkSession, path: str, keys: tuple[str, ...]) -> DataFrame:
     """The newest total of every key in a changelog written by `start_running_totals`."""
-    last, batches = files_to_read(spark, path)
-    parts = [spark.read.option("basePath", path).parquet(*batches)] if batches else []
-    if last is not None:
-        parts.append(spark.read.parquet(f"{_snapshots(path)}/{last}").withColumn(BATCH_COLUMN, F.lit(last)))
-    log = reduce(DataFrame.unionByName, parts) if parts else spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    log = read_changelog(spark, path)
+    latest = (spark.read.parquet(path) if log is None else log).groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
     return latest.select(*keys, "n")
 
 
@@ -102,7 +109,7 @@ def start_hourly_counts(
     )
     w = (
         out.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _append_updates(df, bid, path, ("day", "hour", "device")))
+        .foreachBatch(lambda df, bid: append_updates(df, bid, path, lambda: current_totals(df.sparkSession, path, ("day", "hour", "device"))))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
     )
