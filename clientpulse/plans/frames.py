@@ -1,8 +1,7 @@
 """Sliding analyses: a trailing-interval result at every stop of a regular grid.
 
-Instead of one query per stop, each plan expands every stored row to the stops whose
-interval holds it (`operators.frames.explode_stops`) and runs one aggregate for all
-frames. Rankings are per stop (and client), over the already aggregated rows.
+Instead of one query per stop, each plan adds up all stops in one sweep over time
+(`operators.frames.trailing_totals`). Rankings are per stop (and client), over the totals.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clientpulse.functions.platforms import ANDROID, IPAD, IPHONE, TRACKED_DEVICES, platform_of
 from clientpulse.functions.times import epoch_seconds
-from clientpulse.operators.frames import explode_stops, stop_grid_size
+from clientpulse.operators.frames import stop_grid_size, trailing_totals
 from clientpulse.operators.ranking import top_k_per_group
 from clientpulse.operators.trailing import DEFAULT_INTERVAL
 from clientpulse.plans.reference_sql import (
@@ -36,8 +35,7 @@ def device_trend_frames(
 ) -> DataFrame:
     """Per stop and tracked client, the trailing-interval total: stop_time, device, n."""
     lo, hi = _grid(first_stop, last_stop)
-    rows = explode_stops(typed.where(F.col("device").isin(*devices)), lo, hi, step, interval)
-    return rows.groupBy("stop_time", "device").agg(F.sum("n").alias("n"))
+    return trailing_totals(typed.where(F.col("device").isin(*devices)), ("device",), lo, hi, step, interval)
 
 
 def recent_device_history(
@@ -50,7 +48,7 @@ def recent_device_history(
     """
     hi = epoch_seconds(last_stop)
     lo = hi - (points - 1) * step
-    rows = explode_stops(typed.where(F.col("device").isin(*TRACKED_DEVICES)), lo, hi, step, interval)
+    rows = trailing_totals(typed.where(F.col("device").isin(*TRACKED_DEVICES)), ("device",), lo, hi, step, interval)
     spark = typed.sparkSession
     grid = spark.range(points).select(
         F.timestamp_seconds(F.lit(lo) + F.col("id") * F.lit(step)).alias("stop_time"),
@@ -84,8 +82,7 @@ def language_leaderboard_frames(
     else:
         raise ValueError("match must be 'contains' or 'exact'")
     tagged = typed_lang.select(F.explode(matched).alias("name"), "lang", "n", "calc_time", "day", "hour")
-    rows = explode_stops(tagged, lo, hi, step, interval)
-    per = rows.groupBy("stop_time", "name", "lang").agg(F.sum("n").alias("n"))
+    per = trailing_totals(tagged, ("name", "lang"), lo, hi, step, interval)
     ranked = top_k_per_group(per, ["stop_time", "name"], "lang", k)
     return ranked.select("stop_time", F.col("name").alias("device"), F.col("rank").cast("int"), "lang", "n")
 
@@ -96,8 +93,7 @@ def platform_share_trend(
     """Per stop, iOS and Android totals and shares: stop_time, platform, n, share."""
     lo, hi = _grid(first_stop, last_stop)
     plat = typed.withColumn("platform", platform_of("device")).where(F.col("platform").isNotNull())
-    rows = explode_stops(plat, lo, hi, step, interval)
-    per = rows.groupBy("stop_time", "platform").agg(F.sum("n").alias("n"))
+    per = trailing_totals(plat, ("platform",), lo, hi, step, interval)
     both = F.sum("n").over(Window.partitionBy("stop_time"))
     return per.select("stop_time", "platform", "n", F.try_divide(F.col("n"), both).alias("share"))
 
@@ -108,8 +104,7 @@ def leading_language_trend(
     """Per stop and platform, the language with most posts: stop_time, platform, lang, n."""
     lo, hi = _grid(first_stop, last_stop)
     plat = typed_lang.withColumn("platform", platform_of("device")).where(F.col("platform").isNotNull())
-    rows = explode_stops(plat, lo, hi, step, interval)
-    per = rows.groupBy("stop_time", "platform", "lang").agg(F.sum("n").alias("n"))
+    per = trailing_totals(plat, ("platform", "lang"), lo, hi, step, interval)
     return top_k_per_group(per, ["stop_time", "platform"], "lang", 1).select("stop_time", "platform", "lang", "n")
 
 
@@ -118,8 +113,7 @@ def top_devices_frames(
 ) -> DataFrame:
     """Per stop, the k clients with most posts: stop_time, rank, device, n."""
     lo, hi = _grid(first_stop, last_stop)
-    rows = explode_stops(typed, lo, hi, step, interval)
-    per = rows.groupBy("stop_time", "device").agg(F.sum("n").alias("n"))
+    per = trailing_totals(typed, ("device",), lo, hi, step, interval)
     ranked = top_k_per_group(per, ["stop_time"], "device", k)
     return ranked.select("stop_time", F.col("rank").cast("int"), "device", "n")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from clientpulse.operators import frames as sweep
 from clientpulse.jobs.common import typed_device_log, typed_lang_log
 from clientpulse.plans import frames, trailing
 from clientpulse.operators.typed import typed_device_counts
@@ -70,3 +72,23 @@ def test_recent_history_fills_gaps_with_zero(spark):
     # stops 21:15:30 .. 21:20:00; the row at 21:00:30 is in [stop - 900, stop] up to 21:15:30 only
     assert got[0] == (0, 3, 0)
     assert all(g == (0, 0, 0) for g in got[1:])
+
+
+@pytest.mark.parametrize("step,interval", [(30, 900), (30, 100), (45, 30), (600, 60), (30, 0)])
+def test_totals_at_every_stop_equal_brute_force(spark, monkeypatch, step, interval):
+    monkeypatch.setattr(sweep, "CHUNK_STOPS", 7)
+    random.seed(step + interval)
+    start = 1710025200
+    log = [(random.choice(["a", "b", None]), random.choice([None, None, -2, 1, 5]), start + random.randrange(-1000, 6000)) for _ in range(60)]
+    log += [("nulls", None, start + 300), ("before", 1, start - 901), ("after", 1, start + 5001)]
+    typed = spark.createDataFrame([(k, n, datetime.fromtimestamp(t)) for k, n, t in log], "device string, n bigint, calc_time timestamp")
+    typed = typed.withColumns({"day": F.date_format("calc_time", "yyyyMMdd"), "hour": F.date_format("calc_time", "HH")})
+    expected = set()
+    for stop in range(start, start + 5001, step):
+        for key in {k for k, _, _ in log}:
+            held = [n for k, n, t in log if k == key and stop - interval <= t <= stop]
+            if held:
+                known = [n for n in held if n is not None]
+                expected.add((datetime.fromtimestamp(stop), key, sum(known) if known else None))
+    found = sweep.trailing_totals(typed, ("device",), start, start + 5000, step, interval).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
