@@ -44,6 +44,8 @@ def ingest(argv) -> None:
     p.add_argument("--max-files", type=int, help="cap on files per micro-batch (topic folder)")
     p.add_argument("--max-bytes", type=int, help="cap on the size of the files of a micro-batch (topic folder)")
     p.add_argument("--keep-offsets", action="store_true", help="note which offsets were read, for finding and repairing gaps")
+    p.add_argument("--keep-notices", action="store_true", help="keep deletion notices and the authors of posts, for taking withdrawn posts out")
+    p.add_argument("--charts", action="store_true", help="keep the chart table current after every batch")
     p.add_argument("--no-archive", action="store_true")
     p.add_argument("--no-device-counts", action="store_true")
     p.add_argument("--no-device-lang-counts", action="store_true")
@@ -54,6 +56,7 @@ def ingest(argv) -> None:
     a = p.parse_args(argv)
     from clientpulse.session import build_session, use_utc
     from clientpulse.sources.topic import read_topic_stream
+    from clientpulse.streaming.charts import start_charts
     from clientpulse.streaming.ingest import IngestTables, start_ingest
 
     spark = build_session(a.master)
@@ -62,9 +65,12 @@ def ingest(argv) -> None:
                                 max_files_per_trigger=a.max_files, max_records_per_trigger=a.max_records, max_bytes_per_trigger=a.max_bytes)
     tables = IngestTables(a.out, archive=not a.no_archive, device_counts=not a.no_device_counts,
                           device_lang_counts=not a.no_device_lang_counts, counts_format=a.counts_format,
-                          time_basis=a.time_basis, offsets=a.keep_offsets)
+                          time_basis=a.time_basis, offsets=a.keep_offsets, notices=a.keep_notices)
     trigger = {"availableNow": True} if a.available_now else {"processingTime": "30 seconds"}
-    start_ingest(records, tables, trigger=trigger, query_name="clientpulse_ingest").awaitTermination()
+    if a.charts:
+        start_charts(records, tables, trigger=trigger).awaitTermination()
+    else:
+        start_ingest(records, tables, trigger=trigger, query_name="clientpulse_ingest").awaitTermination()
 
 
 def compact(argv) -> None:

@@ -295,9 +295,9 @@ STORED_CSV = "key STRING, value BIGINT, calculateTime STRING"
 
 
 def stored_schema(tables: IngestTables, table: str) -> tuple[str, str]:
-    """Columns and file format of a table."""
+    """Columns and file format of a table. Archived posts have no author where notices are not kept."""
     as_csv = tables.counts_format == "csv" and table in ("device_counts", "device_lang_counts")
-    authors = ", user_id BIGINT" if table == "archive" and tables.notices else ""
+    authors = ", user_id BIGINT" if table == "archive" else ""
     return (STORED_CSV, "csv") if as_csv else (STORED[table] + authors, "parquet")
 
 

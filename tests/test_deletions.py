@@ -46,6 +46,7 @@ def test_withdrawn_posts_leave_all_tables(spark, scratch_dir, monkeypatch, fmt):
 
     held = lambda n: {(table, "20240309", "21"): n for table in ("archive", "device_counts", "device_lang_counts")}
     ingest(FIRST, 0)
+    assert "archive" in compact_closed_days(spark, IngestTables(t.root, counts_format=fmt))
     before, add = contents(), recovery.add_part
 
     def cut_off(spark, root, version, table, *args):
