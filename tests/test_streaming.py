@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from clientpulse.operators.counting import device_counts_30s, device_lang_counts
 from clientpulse.operators.decode import decode_messages
 from clientpulse.sources import tables
 from clientpulse.sources.topic import TOPIC_SCHEMA, read_topic_stream, spool_topic
-from clientpulse.streaming import heavy_hitters, running
+from clientpulse.streaming import heavy_hitters, ingest, running
 from clientpulse.streaming.drill import run_with_interruptions
 from clientpulse.streaming.ingest import (
     IngestTables,
@@ -51,6 +52,27 @@ def test_counts_do_not_depend_on_batch_split(spark, scratch_dir):
     assert multiset(lang, ["calc_time", "device", "lang", "n"]) == multiset(exp_lang, ["calc_time", "device", "lang", "n"])
 
 
+def test_small_batches_share_one_plan_and_are_written_side_by_side(spark, scratch_dir, monkeypatch):
+    """With a low cap there are many batches, so what each costs beside its records decides how long the ingest takes."""
+    parse, write, parsed = ingest.parse_records, ingest._write_batch, []
+    all_begun = threading.Barrier(4)
+
+    def counted_parse(*args, **options):
+        parsed.append(1)
+        return parse(*args, **options)
+
+    def met_write(df, path, batch_id, fmt="parquet"):
+        all_begun.wait(timeout=60)
+        write(df, path, batch_id, fmt)
+
+    monkeypatch.setattr(ingest, "parse_records", counted_parse)
+    monkeypatch.setattr(ingest, "_write_batch", met_write)
+    t = IngestTables(os.path.join(scratch_dir, "out"))
+    q = run_available_now(read_topic_stream(spark, spooled(spark, scratch_dir, 400), max_files_per_trigger=1), t)
+    assert len(q.recentProgress) > 1 and len(parsed) == 1
+    assert read_archive_table(spark, t).count() == decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
+
+
 def test_switched_off_table_is_not_written(spark, scratch_dir):
     t = IngestTables(os.path.join(scratch_dir, "out"), archive=False, device_lang_counts=False)
     run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
