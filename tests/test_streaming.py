@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+import time
 from datetime import datetime
 
 import pytest
@@ -73,6 +74,22 @@ def test_small_batches_share_one_plan_and_are_written_side_by_side(spark, scratc
     assert read_archive_table(spark, t).count() == decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
 
 
+def test_a_batch_fails_only_after_all_its_writes_have_ended(spark):
+    """A restarted ingest replays the batch, and must not meet writes that still go on."""
+    ended = []
+
+    def slow_write():
+        time.sleep(0.5)
+        ended.append(1)
+
+    def failing_write():
+        raise OSError("made up for this test")
+
+    with pytest.raises(OSError, match="made up"):
+        ingest._at_once(spark, [failing_write, slow_write])
+    assert ended == [1]
+
+
 def test_switched_off_table_is_not_written(spark, scratch_dir):
     t = IngestTables(os.path.join(scratch_dir, "out"), archive=False, device_lang_counts=False)
     run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
