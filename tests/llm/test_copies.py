@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from clientpulse.llm.components import connected_components
 from clientpulse.llm.exact_dedup import exact_duplicates
-from clientpulse.llm.line_dedup import near_duplicate_lines, within_edits
+from clientpulse.llm.line_dedup import _with_chunks, near_duplicate_lines, within_edits, within_word_edits
 from clientpulse.llm.simhash import near_duplicates
 from corpus_pipeline import drop_exact_copies, drop_near_copies
 
@@ -130,6 +130,28 @@ def test_long_lines_may_differ_by_more(spark):
     assert sum(r.links > 0 for r in found) > 60
 
 
+def test_near_lines_share_one_of_few_chunks(spark):
+    random.seed(12)
+    # Made-up lines of words, some with signs or wide spaces between them, each with a copy in which words or letters are changed.
+    words = ["".join(random.choices("etaoinshr", k=random.randint(2, 8))) for _ in range(300)] + ["漢", "字", "の"]
+    held = []
+    for i in range(600):
+        line = random.choices(words, k=random.randint(20, 120))
+        copy, sep = [*line], random.choice([" ", " ", "  ", "\t"])
+        for _ in range(len(line) // 20):
+            at = random.randrange(1, len(copy) - 1)
+            copy[at : at + random.randint(0, 1)] = random.choices(words, k=random.randint(0, 1))
+        held += [(i, " ".join(line)), (i, sep.join(copy) if i % 3 else edited(" ".join(line), 2).strip())]
+    lines = spark.createDataFrame(held, "pair int, line string")
+    found = _with_chunks(lines, 2).groupBy("pair").agg(F.collect_list("line").alias("line"), F.collect_list("chunks").alias("chunks"), F.min("few").alias("few"), F.max("words").alias("words"))
+    a, b = F.get("line", F.lit(0)), F.get("line", F.lit(1))
+    near = found.where(within_word_edits(a, b) | within_edits(a, b, 2))
+    assert near.count() > 500 and near.where("not few").count() > 400
+    assert near.where("not few and not arrays_overlap(chunks[0], chunks[1])").count() == 0
+    # Anchors alone would be a third of the words.
+    assert found.where("size(chunks[0]) > 3 * greatest(2, words div 20) + 1").count() == 0
+
+
 @pytest.mark.parametrize("stage, kept_id", [(drop_exact_copies, 7), (drop_near_copies, 5)])
 def test_copies_are_dropped_by_row(spark, stage, kept_id):
     random.seed(9)
