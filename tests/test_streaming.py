@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from clientpulse.jobs import analysis
+from clientpulse.jobs import analysis, streaming
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s, summed_counts
 from clientpulse.operators.decode import decode_messages
 from clientpulse.sources import tables
@@ -134,6 +134,18 @@ def test_restarts_do_not_grow_with_the_batches(spark, scratch_dir):
     assert run_with_interruptions(lambda: read_topic_stream(spark, topic, max_files_per_trigger=1), t, interruptions=1) == 1
 
 
+def test_last_session_takes_the_backlog_at_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "run_folder", lambda spark, job: os.path.join(scratch_dir, job))
+    found = streaming.resume_ingest_after_stop(spark, data_dir(SMALL), max_records=60)
+    posts = decode_messages(tables.topic_records(spark, data_dir(SMALL)))
+    cols = ["calc_time", "device", "n"]
+    assert multiset(found, cols) == multiset(device_counts_30s(posts), cols)
+    folder = os.path.join(scratch_dir, "resume_ingest_after_stop")
+    files = [f for f in os.listdir(f"{folder}/topic") if f.endswith(".parquet")]
+    batches = [f for f in os.listdir(f"{folder}/tables/_checkpoint/commits") if f.isdigit()]
+    assert len(files) > 10 and len(batches) <= 6
+
+
 def test_late_post_goes_to_its_creation_hour(spark, scratch_dir):
     # Made-up records: the second post was created at 10:00:05 but arrives at 11:10, in a later file.
     msg = '{{"id": {i}, "createdAt": {ms}, "source": "web", "lang": "en", "text": "t"}}'
