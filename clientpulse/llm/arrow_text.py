@@ -24,6 +24,61 @@ words_with_space = re.compile(
 ).findall
 
 
+def _byte_classes() -> np.ndarray:
+    """For each byte value: 1 for ASCII white space, 2 for an ASCII letter, 4 for any other ASCII character."""
+    classes = np.zeros(256, np.uint8)
+    classes[:128] = 4
+    classes[[9, 10, 11, 12, 13, 32]] = 1
+    classes[[*range(65, 91), *range(97, 123)]] = 2
+    return classes
+
+
+_CLASSES = _byte_classes()
+
+
+def _ends_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is white space beyond ASCII."""
+    last, middle, first = (np.where(places >= n, data[places - n], 0) for n in (1, 2, 3))
+    wide = (middle == 0xC2) & ((last == 0x85) | (last == 0xA0))
+    wide |= (first == 0xE2) & (middle == 0x80) & ((last <= 0x8A) | (last == 0xA8) | (last == 0xA9) | (last == 0xAF))
+    return wide | (first == 0xE2) & (middle == 0x81) & (last == 0x9F) | (first == 0xE1) & (middle == 0x9A) & (last == 0x80) | (first == 0xE3) & (middle == 0x80) & (last == 0x80)
+
+
+def cut_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, one after another, and how many each text has.
+
+    They are cut as `words_with_space` does, but white space beyond ASCII stays inside a chunk. The texts' bytes are
+    searched at once, without a Python string for each word.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    if not len(data):
+        return pa.array([], pa.string()), np.zeros(len(texts), np.int64)
+    classes = _CLASSES[data]
+    latin = np.flatnonzero(data == 0xC3)  # the first byte of À to ÿ, × and ÷
+    latin = latin[(data[latin + 1] != 0x97) & (data[latin + 1] != 0xB7)]
+    classes[latin] = classes[latin + 1] = 2
+
+    space = classes == 1
+    starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    is_start = np.zeros(len(data), bool)
+    is_start[starts[~_ends_wide_space(data, starts)]] = True
+    is_start[bounds[bounds < len(data)]] = True
+    starts = np.flatnonzero(is_start)
+    # A sign right after a word starts a chunk of its own, if only letters stand between the word's start and the sign.
+    others = np.flatnonzero(classes != 2)
+    before = np.concatenate([[-1], others[:-1]])
+    signs = (classes[others] == 4) & (others - before > 1)
+    signs, before = others[signs], before[signs]
+    start = starts[np.searchsorted(starts, signs) - 1]
+    is_start[signs[(start > before) | (start == before) & (data[start] == 32)]] = True
+
+    starts = np.flatnonzero(is_start)
+    chunks = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
+    return chunks, np.diff(np.searchsorted(starts, bounds))
+
+
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of a slice have about `max_bytes` together; a longer text is a slice of its own."""
     for batch in batches:
@@ -79,14 +134,25 @@ class WordMemo:
         self._lengths, self._seen, self._characters = self._lengths[often], np.zeros(len(often), np.int64), int(size[often].sum())
         self._starts = np.cumsum(self._lengths) - self._lengths
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All integers, and the bounds of each text among them (one more than texts)."""
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+
+    def __call__(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All integers, and the bounds of each text among them (one more than texts).
+
+        A column of texts is cut by `cut_column`, a list by `split`.
+        """
         if len(self._known) > self._most or self._characters > self._most_characters:
             self._forget()
         before = len(self._known)
-        parts = [self._split(t) for t in texts]
-        per_text = np.fromiter(map(len, parts), np.int64, len(parts))
-        words = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), np.int64, int(per_text.sum()))
+        if isinstance(texts, pa.Array):
+            chunks, per_text = cut_column(texts)
+            chunks = chunks.dictionary_encode()
+            words = self._numbers(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())[chunks.indices.to_numpy()]
+        else:
+            parts = [self._split(t) for t in texts]
+            per_text = np.fromiter(map(len, parts), np.int64, len(parts))
+            words = self._numbers([*chain.from_iterable(parts)])
         if new := len(self._known) - before:
             self._learn([*islice(reversed(self._known), new)][::-1])
         self._seen += np.bincount(words, minlength=len(self._seen))
@@ -114,7 +180,8 @@ def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]
         spaced = np.fromiter((w[0] == " " and not w.isspace() for w in words), bool, len(words))
         order = np.argsort(~spaced, kind="stable")
         words, joined = [words[i] for i in order], int(spaced.sum())
-        encode_all = lambda texts: (e for at in range(0, len(texts), 64) for e in tokenizer.encode_batch(texts[at : at + 64], add_special_tokens=False))
+        # One text at a time: the library's threads for a batch take more CPU time in all, and other tasks use the cores.
+        encode_all = lambda texts: (tokenizer.encode(text, add_special_tokens=False) for text in texts)
         lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         parts = [words[at : min(at + words_at_once, joined)] for at in range(0, joined, words_at_once)]
         for part, found in zip(parts, encode_all(["".join(part) for part in parts])):

@@ -75,7 +75,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, (size, _, _) = _encoder(ranks_path), _token_bytes(ranks_path)
         for part in bounded_slices(batches, "text"):
-            ids, bounds = memo(part.column("text").to_pylist())
+            ids, bounds = memo(part.column("text"))
             columns = {"id": part.column("id"), "token_ids": list_array(ids, bounds)}
             if with_offsets:
                 ends = np.concatenate([[0], np.cumsum(size[ids])])

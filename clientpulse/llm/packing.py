@@ -42,7 +42,7 @@ def document_pieces(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = file_encoder(tokenizer_path)
         for part in bounded_slices(batches, "text"):
-            ids, bounds = memo(part.column("text").to_pylist())
+            ids, bounds = memo(part.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             sizes = np.diff(bounds) + 1
             count = -(-sizes // max_tokens)

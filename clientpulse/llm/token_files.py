@@ -102,7 +102,7 @@ def tokenised_in_order(docs: DataFrame, tokenizer_path: str, end_id: int, id_col
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = file_encoder(tokenizer_path)
         for part in bounded_slices(batches, "text"):
-            ids, bounds = memo(part.column("text").to_pylist())
+            ids, bounds = memo(part.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype(width)
             ends = ((bounds + np.arange(len(bounds))) * ids.itemsize).astype(np.int32)
             tokens = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
