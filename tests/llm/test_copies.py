@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from clientpulse.llm.components import connected_components
 from clientpulse.llm.exact_dedup import exact_duplicates
-from clientpulse.llm.line_dedup import _with_chunks, near_duplicate_lines, within_edits, within_word_edits
+from clientpulse.llm.line_dedup import _pairs_by_chunks, _with_chunks, near_duplicate_lines, within_edits, within_word_edits
 from clientpulse.llm.simhash import near_duplicates
 from corpus_pipeline import drop_exact_copies, drop_near_copies
 
@@ -161,3 +161,11 @@ def test_copies_are_dropped_by_row(spark, stage, kept_id):
     found = stage(spark, spark.createDataFrame(held, "doc_id long, text string"), "")
     assert found.columns == ["doc_id", "text"]
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, lone), (kept_id, copied), (7, unique), (5, None)], key=str)
+
+
+def test_lines_that_share_only_a_passage_are_ruled_out(spark):
+    """Both lines begin alike; then their words have the same last letters, but other first ones."""
+    passage = " ".join(f"word{i}s" for i in range(20))
+    rest = ["amber under ochre " * 4, "river water large " * 4, "amber under ochre " * 3 + "amber inner ochre"]
+    lines = spark.createDataFrame([(i, f"{passage} {words}".strip()) for i, words in enumerate(rest)], "line_id long, line string")
+    assert {tuple(r) for r in _pairs_by_chunks(_with_chunks(lines, 2), 2).distinct().collect()} == {(0, 2)}
