@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Characters of a word that is remembered for long.
 LONGEST_KEPT = 100
+#: How byte-level vocabularies write the bytes of ASCII white space.
+_SPACE_BYTES = tuple("ĠĉĊċČč")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words with a space before them, apart from signs that follow, or any other run of white space and signs. No
 #: tokenizer here joins characters across the end of such a chunk.
@@ -170,26 +172,35 @@ class WordMemo:
 
 
 def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """An `encode` for WordMemo by a tokenizer of the tokenizers library, without added special tokens.
+    """An `encode` for WordMemo by a byte-level tokenizer of the tokenizers library, without added special tokens.
 
-    Words that start with a space are encoded as one text, which spares most of the cost of a call,
-    and the tokens' offsets tell the words apart.
+    Words that start with a single space or line end are encoded as one text, which spares most of the cost of a call.
+    The tokens that start with white space tell the words apart; where a tokenizer changes white space, the tokens' offsets do.
     """
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    if tokenizer.normalizer is None:
+        opens[[token for text, token in vocabulary.items() if text[:1] in _SPACE_BYTES]] = True
+
+    def joins(word: str) -> bool:
+        return word[0] in " \t\n\v\f\r" and not word[1:2].isspace() and not word[-1].isspace()
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        spaced = np.fromiter((w[0] == " " and not w.isspace() for w in words), bool, len(words))
-        order = np.argsort(~spaced, kind="stable")
-        words, joined = [words[i] for i in order], int(spaced.sum())
+        joined = [*map(joins, words)]
+        together, order = [*compress(words, joined)], np.argsort(~np.array(joined, bool), kind="stable")
         # One text at a time: the library's threads for a batch take more CPU time in all, and other tasks use the cores.
-        encode_all = lambda texts: (tokenizer.encode(text, add_special_tokens=False) for text in texts)
         lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        parts = [words[at : min(at + words_at_once, joined)] for at in range(0, joined, words_at_once)]
-        for part, found in zip(parts, encode_all(["".join(part) for part in parts])):
-            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
-            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+        for at in range(0, len(together), words_at_once):
+            part = together[at : at + words_at_once]
+            found = tokenizer.encode("".join(part), add_special_tokens=False)
             ids.append(np.array(found.ids, np.int64))
-            lengths.append(np.diff(np.searchsorted(starts, ends[:-1]), prepend=0, append=len(found)))
-        alone = [found.ids for found in encode_all(words[joined:])]
+            first = np.flatnonzero(opens[ids[-1]])
+            if len(first) != len(part):
+                ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
+                starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+                first = np.append(0, np.searchsorted(starts, ends[:-1]))
+            lengths.append(np.diff(first, append=len(found)))
+        alone = [tokenizer.encode(word, add_special_tokens=False).ids for word, known in zip(words, joined) if not known]
         lengths.append(np.fromiter(map(len, alone), np.int64, len(alone)))
         ids.append(np.fromiter(chain.from_iterable(alone), np.int64, int(lengths[-1].sum())))
         found, place = np.concatenate(lengths), np.empty((2, len(order)), np.int64)
@@ -200,8 +211,8 @@ def library_encoder(tokenizer, words_at_once: int = 1000) -> Callable[[list[str]
 
 
 @cache
-def file_encoder(path: str) -> WordMemo:
-    """The encoder of a tokenizer file; special tokens' strings in texts are ordinary text.
+def file_encoder(path: str, most_words: int = 250_000) -> WordMemo:
+    """The encoder of a tokenizer file, which remembers up to `most_words`; special tokens' strings in texts are ordinary text.
 
     It stays in the worker process, so later tasks there find the words known, and memory is taken once.
     """
@@ -209,4 +220,4 @@ def file_encoder(path: str) -> WordMemo:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordMemo(library_encoder(tokenizer))
+    return WordMemo(library_encoder(tokenizer), most_words=most_words)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from clientpulse.llm.arrow_text import bounded_slices, file_encoder
 from clientpulse.llm.tables import stored
 
+#: Words that each worker remembers with their tokens. Little else is held here, and a forgotten word is encoded again.
+WORDS_KNOWN = 500_000
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -40,7 +43,7 @@ def document_pieces(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = file_encoder(tokenizer_path)
+        memo = file_encoder(tokenizer_path, most_words=WORDS_KNOWN)
         for part in bounded_slices(batches, "text"):
             ids, bounds = memo(part.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

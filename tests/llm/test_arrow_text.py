@@ -51,3 +51,25 @@ def test_columns_are_cut_like_lists():
     chunks, per_text = cut_column(pa.array(texts))
     assert per_text.tolist() == [len(words_with_space(t)) for t in texts]
     assert chunks.to_pylist() == [word for t in texts for word in words_with_space(t)]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together_also_at_line_starts(tokenizer_folder, name):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(f"{tokenizer_folder}/{name}")
+
+    class Counted:
+        calls, normalizer, get_vocab = 0, library.normalizer, library.get_vocab
+
+        def encode(self, text, **options):
+            self.calls += 1
+            return library.encode(text, **options)
+
+    counted = Counted()
+    # Made-up words; one ends with wide white space, which would join the spaces that follow.
+    words = [f"{space}{a}{b}é" for space in " \n" for a in "abcdefghij" for b in "klmnopqrst"] + [" wide\u2003", "  two", "\n\nlines", "none", " "]
+    lengths, ids = library_encoder(counted)(words)
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert lengths.tolist() == [*map(len, expected)] and ids.tolist() == [i for found in expected for i in found]
+    assert counted.calls == 6
