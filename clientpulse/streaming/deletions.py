apply_deletion_notices: find withdrawn posts in one pass over the archive

Symptom: Each run read the archive three times to find withdrawn posts, and shuffled all of it to take a few posts out.
Evidence: Over 0.01 GB (100,000 records), two searches and a lookup each read all archived posts, and two joins shuffled them, as the size of their small side was not known.
Fix: One search with two joins returns the withdrawn posts themselves. They are kept on disk, so later joins know their size, and the days to correct are found once, not again for each count table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1151 -> 1160 s, shuffle 4.50 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 14.83 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 4666 -> 4459 s, shuffle 24.72 -> 21.35 GB, spill 0.00 -> 0.00 GB, read 130.76 -> 89.60 GB, longest task 51 -> 59 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 1338 -> 1036 s, shuffle 4.50 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 23.77 -> 14.83 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -8,10 +8,11 @@ next run, and a run that finds nothing new changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientpulse.functions.times import stamp_from_millis
+from clientpulse.functions.times import bucket_end, day_of, stamp_from_millis
 from clientpulse.operators.counting import device_counts_30s, device_lang_counts_30s
 from clientpulse.sources.versions import TableVersions
 from clientpulse.streaming.ingest import IngestTables, final_folders, last_committed, stored_counts, stored_schema, typed_counts
@@ -19,17 +20,20 @@ from clientpulse.streaming.recovery import replace_days
 
 
 def withdrawn_posts(posts: DataFrame, notices: DataFrame) -> DataFrame:
-    """Distinct `id` and `user_id` of the posts that notices (`deleted_id`, `deleted_user`) withdraw."""
-    keys = posts.select("id", "user_id")
-    by_post = keys.join(notices.select(F.col("deleted_id").alias("id")).distinct(), "id", "left_semi")
-    by_user = keys.where("user_id IS NOT NULL").join(notices.select(F.col("deleted_user").alias("user_id")).distinct(), "user_id", "left_semi")
-    return by_post.unionByName(by_user).distinct()
+    """Those `posts` that notices (`deleted_id`, `deleted_user`) withdraw by their `id` or `user_id`, each delivery with all its columns.
+
+    One pass over the posts answers both questions. Outer joins allow Spark to split the posts of a busy account over several tasks.
+    """
+    by_post = notices.select(F.col("deleted_id").alias("id")).distinct().withColumn("post_deleted", F.lit(True))
+    by_user = notices.select(F.col("deleted_user").alias("user_id")).distinct().withColumn("user_deleted", F.lit(True))
+    found = posts.join(by_post, "id", "left").join(by_user, "user_id", "left")
+    return found.where("post_deleted OR user_deleted").select(posts.columns)
 
 
 def apply_deletions(spark: SparkSession, tables: IngestTables) -> int:
     """Take all withdrawn posts out of the tables; returns their number, redeliveries included.
 
-    The search reads only the ids in the archive; whole posts are read and written again for the days that
+    One search goes through the archive, without its texts; whole posts are read and written again for the days that
     change. Batches that Spark has not committed yet wait for the next run. Counts must be on creation time.
     """
     if not (tables.notices and tables.archive) or tables.time_basis != "event":
@@ -45,23 +49,26 @@ def apply_deletions(spark: SparkSession, tables: IngestTables) -> int:
         return versions.read(folders, *stored_schema(tables, table))
 
     archive = read("archive", final("archive"))
-    withdrawn = withdrawn_posts(archive, read("notices", final("notices"))).withColumnsRenamed({"id": "gone", "user_id": "author"}).checkpoint()
-    is_gone = (F.col("id") == F.col("gone")) & F.col("user_id").eqNullSafe(F.col("author"))
     posts = archive.select("id", "user_id", "day", stamp_from_millis("created_ms").alias("created_at"), F.col("source").alias("device"), "lang")
-    removed = posts.join(withdrawn, is_gone, "left_semi").checkpoint()
-    changed = {row["day"]: row["count"] for row in removed.groupBy("day").count().collect()}
-    if not changed:
-        return 0
-    folders = final("archive", [*changed])
-    replace_days(spark, tables.root, version, "archive", changed, folders, read("archive", folders).join(withdrawn, is_gone, "left_anti"))
-    for table, count in (("device_counts", device_counts_30s), ("device_lang_counts", device_lang_counts_30s)):
-        if getattr(tables, table):
-            less = count(removed)
-            days = [row["day"] for row in less.select("day").distinct().collect()]
-            folders = final(table, days)
-            held = typed_counts(read(table, folders), tables, table)
-            keys = [c for c in less.columns if c != "n"]
-            left = held.unionByName(less.withColumn("n", -F.col("n"))).groupBy(keys).agg(F.sum("n").alias("n")).where("n <> 0")
-            replace_days(spark, tables.root, version, table, days, folders, stored_counts(left.select(less.columns), tables, table), tables.counts_format)
-    versions.publish(version)
-    return sum(changed.values())
+    # Spark knows the size of what is kept, so it shuffles no whole days to take a few posts out of them.
+    removed = withdrawn_posts(posts, read("notices", final("notices"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        found = removed.groupBy("day", day_of(bucket_end("created_at")).alias("counted")).count().collect()
+        if not found:
+            return 0
+        changed, counted = (sorted({row[day] for row in found}) for day in ("day", "counted"))
+        folders = final("archive", changed)
+        gone = removed.select(F.col("id").alias("gone"), F.col("user_id").alias("author"))
+        is_gone = (F.col("id") == F.col("gone")) & F.col("user_id").eqNullSafe(F.col("author"))
+        replace_days(spark, tables.root, version, "archive", changed, folders, read("archive", folders).join(gone, is_gone, "left_anti"))
+        for table, count in (("device_counts", device_counts_30s), ("device_lang_counts", device_lang_counts_30s)):
+            if getattr(tables, table):
+                less, folders = count(removed), final(table, counted)
+                held = typed_counts(read(table, folders), tables, table)
+                keys = [c for c in less.columns if c != "n"]
+                left = held.unionByName(less.withColumn("n", -F.col("n"))).groupBy(keys).agg(F.sum("n").alias("n")).where("n <> 0")
+                replace_days(spark, tables.root, version, table, counted, folders, stored_counts(left.select(less.columns), tables, table), tables.counts_format)
+        versions.publish(version)
+        return sum(row["count"] for row in found)
+    finally:
+        removed.unpersist()

@@ -10,7 +10,7 @@ import pytest
 from clientpulse.sources.topic import TOPIC_SCHEMA, read_topic_stream
 from clientpulse.streaming import recovery
 from clientpulse.streaming.compaction import compact_closed_days
-from clientpulse.streaming.deletions import apply_deletions
+from clientpulse.streaming.deletions import apply_deletions, withdrawn_posts
 from clientpulse.streaming.ingest import IngestTables, read_archive_table, run_available_now, table_contents
 
 
@@ -69,3 +69,12 @@ def test_withdrawn_posts_leave_all_tables(spark, scratch_dir, monkeypatch, fmt):
 def test_tables_without_notices(spark, scratch_dir):
     with pytest.raises(ValueError, match="notices"):
         apply_deletions(spark, IngestTables(scratch_dir))
+
+
+def test_one_scan_finds_all_deliveries_of_withdrawn_posts(spark, scratch_dir):
+    rows = [(1, None, "a"), (2, 20, "b"), (2, 20, "c"), (3, 30, "d"), (3, None, "e"), (4, 30, "f"), (4, 30, "f"), (5, None, None), (None, 20, "g"), (None, 30, "h")]
+    spark.createDataFrame(rows, "id BIGINT, user_id BIGINT, lang STRING").write.parquet(f"{scratch_dir}/posts")
+    notices = spark.createDataFrame([(2, 99), (2, 99), (3, 98), (77, 30), (None, None)], "deleted_id BIGINT, deleted_user BIGINT")
+    found = withdrawn_posts(spark.read.parquet(f"{scratch_dir}/posts"), notices)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([*rows[1:7], rows[9]], key=repr)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
