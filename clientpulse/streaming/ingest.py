compact_ingested_tables: decode each batch of the ingest once on a cluster

Symptom: The ingest decoded each batch up to three times on three executors, and kept up to three copies of it.
Evidence: All tables of a batch began to be written at the same moment, while nothing was kept yet. Over 0.10 GB, three stages of each batch each spent some 10 CPU seconds on decoding the same 200,000 records.
Fix: The pass that finds a batch's folders now comes first and keeps the decoded records. The tables are then written side by side from them, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1469 -> 1013 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 16.89 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5077 -> 3744 s, shuffle 12.25 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 132.62 -> 101.17 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1408 -> 1091 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 16.89 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -225,9 +225,10 @@ def write_ingest_batch(
         for table, rows_of in (("rejects", reject_rows), ("offsets", offset_runs), ("notices", notice_rows)):
             if getattr(tables, table):
                 rows[table] = rows_of(batch), "parquet"
+        # This pass decodes the records and keeps them. Jobs that begin together would each decode them anew, on executors of their own.
+        folders = _batch_folders(batch, posts, tables)
         # A small batch keeps few cores busy, so its tables are written side by side.
-        writes = [partial(_write_batch, df, f"{tables.root}/{table}", batch_id, fmt) for table, (df, fmt) in rows.items()]
-        folders, *_ = _at_once(batch.sparkSession, [partial(_batch_folders, batch, posts, tables), *writes])
+        _at_once(batch.sparkSession, [partial(_write_batch, df, f"{tables.root}/{table}", batch_id, fmt) for table, (df, fmt) in rows.items()])
         versions = TableVersions(batch.sparkSession, tables.root)
         # An ingest that began before versions were kept goes on without them.
         if batch_id == 0 or versions.exist():

@@ -74,6 +74,20 @@ def test_small_batches_share_one_plan_and_are_written_side_by_side(spark, scratc
     assert read_archive_table(spark, t).count() == decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
 
 
+def test_writes_begin_once_the_batch_is_decoded_and_kept(spark, scratch_dir, monkeypatch):
+    write, kept = ingest._write_batch, []
+
+    def watched_write(df, *args):
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        kept.append(any(rdd.numCachedPartitions() == rdd.numPartitions() for rdd in stored))
+        write(df, *args)
+
+    monkeypatch.setattr(ingest, "_write_batch", watched_write)
+    t = IngestTables(os.path.join(scratch_dir, "out"))
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    assert kept == [True] * 4
+
+
 def test_a_batch_fails_only_after_all_its_writes_have_ended(spark):
     """A restarted ingest replays the batch, and must not meet writes that still go on."""
     ended = []
