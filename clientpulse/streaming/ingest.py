compact_ingested_tables: let the ingest run with all of its tables off

Symptom: An ingest with all tables switched off failed on its first batch.
Evidence: Since the folders of a batch are found before its writes, no jobs are left to run side by side then, and a thread pool can't have zero threads.
Fix: The pool has one thread at least.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1469 -> 1013 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 16.89 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5077 -> 3744 s, shuffle 12.25 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 132.62 -> 101.17 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1408 -> 1091 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 16.89 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -193,7 +193,7 @@ def _batch_folders(parsed: DataFrame, posts: DataFrame, tables: IngestTables) ->
 
 def _at_once(spark: SparkSession, jobs: list[Callable[[], object]]) -> list:
     """Run Spark jobs side by side, as part of the query that called; return their results once all have ended."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in started]
 

@@ -112,6 +112,12 @@ def test_switched_off_table_is_not_written(spark, scratch_dir):
         decode_messages(tables.topic_records(spark, data_dir(SMALL))).count()
 
 
+def test_ingest_goes_on_with_all_tables_switched_off(spark, scratch_dir):
+    t = IngestTables(os.path.join(scratch_dir, "out"), archive=False, device_counts=False, device_lang_counts=False, rejects=False)
+    run_available_now(read_topic_stream(spark, tables.table_path(data_dir(SMALL), tables.TOPIC)), t)
+    assert ingest.last_committed(spark, t) == 0 and read_archive_table(spark, t).count() == 0
+
+
 def test_crash_after_write_then_resume_equals_clean_run(spark, scratch_dir):
     topic = spooled(spark, scratch_dir, 200)
     clean = IngestTables(os.path.join(scratch_dir, "clean"))
